@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import feeds, sync
+from marksync.plans import feeds, receipts, sync
 from marksync.session import run_folder
 from marksync.sources.tables import Tables
 
@@ -117,3 +117,85 @@ def catch_up_production_daily(spark: SparkSession, folder: str) -> DataFrame:
     sync.run_daily("production_daily", _tables(spark, folder), targets,
                    dt.date(2026, 10, 2), dt.date(2027, 1, 1))
     return targets["production_daily"].read()
+
+
+# -- receipt reports --------------------------------------------------------------
+
+def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.daily_store_sales(_tables(spark, folder))
+
+
+def daily_vat_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.daily_vat_summary(_tables(spark, folder))
+
+
+def item_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.item_sales_daily(_tables(spark, folder))
+
+
+def top_items_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.top_items_per_store(_tables(spark, folder))
+
+
+def category_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.category_sales_daily(_tables(spark, folder))
+
+
+def banned_item_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.banned_item_sales(_tables(spark, folder))
+
+
+def enrich_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.enrich_receipt_lines(_tables(spark, folder))
+
+
+def vat_mismatch_check(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.vat_mismatch_check(_tables(spark, folder))
+
+
+def receipt_arithmetic_check(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.receipt_arithmetic_check(_tables(spark, folder))
+
+
+def loyalty_card_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.loyalty_card_daily(_tables(spark, folder))
+
+
+def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.basket_summary(_tables(spark, folder))
+
+
+def item_price_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.item_price_periods(_tables(spark, folder))
+
+
+def receipt_id_ranges_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.receipt_id_ranges_by_day(_tables(spark, folder))
+
+
+def duplicate_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.duplicate_receipt_lines(_tables(spark, folder))
+
+
+def missing_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.missing_store_days(_tables(spark, folder))
+
+
+def late_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.late_receipt_lines(_tables(spark, folder))
+
+
+def approx_distinct_cards_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.approx_distinct_cards_daily(_tables(spark, folder))
+
+
+def approx_basket_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.approx_basket_value_quantiles(_tables(spark, folder))
+
+
+def approx_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.approx_top_items(_tables(spark, folder))
+
+
+def sample_receipts_for_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return receipts.sample_receipts_for_audit(_tables(spark, folder))
