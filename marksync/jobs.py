@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import feeds, receipts, sync
+from marksync.plans import feeds, master, receipts, stock, sync
 from marksync.session import run_folder
 from marksync.sources.tables import Tables
 
@@ -199,3 +199,37 @@ def approx_top_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_receipts_for_audit(spark: SparkSession, folder: str) -> DataFrame:
     return receipts.sample_receipts_for_audit(_tables(spark, folder))
+
+
+# -- stock and master-data reports ------------------------------------------------
+
+def movement_daily_all_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.movement_daily_all_codes(_tables(spark, folder))
+
+
+def stock_value_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stock_value_by_store_month(_tables(spark, folder))
+
+
+def late_stock_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.late_stock_documents(_tables(spark, folder))
+
+
+def categories_waiting(spark: SparkSession, folder: str) -> DataFrame:
+    return master.categories_waiting(_tables(spark, folder))
+
+
+def barcode_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return master.barcode_conflicts(_tables(spark, folder))
+
+
+def product_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return master.product_feed_coverage(_tables(spark, folder))
+
+
+def product_master_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return master.product_master_snapshot(_tables(spark, folder))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return master.orphan_references(_tables(spark, folder))
