@@ -15,9 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import feeds, master, receipts, stock, sync
+from marksync.plans import feeds, master, receipts, staging, stock, sync
+from marksync.schemas import MOVEMENT_DAILY, PRODUCTION_DAILY, STORE_SALES_DAILY
 from marksync.session import run_folder
 from marksync.sources.tables import Tables
+from marksync.sources.targets import Target
+from marksync.streaming import rollups
 
 AS_OF = feeds.DEFAULT_AS_OF
 BACKFILL_TEXTS = ("2026.10.1", "2026.10.31")
@@ -233,3 +236,33 @@ def product_master_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return master.orphan_references(_tables(spark, folder))
+
+
+# -- stages and streams -------------------------------------------------------------
+
+def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_roundtrip(spark, _tables(spark, folder))
+
+
+def stage_header_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_header_flag(spark, _tables(spark, folder))
+
+
+def _stream_place(spark: SparkSession, purpose: str, name: str, schema) -> tuple[Target, str]:
+    root = run_folder(spark, purpose)
+    return Target(spark, f"{root}/{name}", schema, name), f"{root}/_checkpoint"
+
+
+def stream_production_daily(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_place(spark, "stream-production", "production_daily", PRODUCTION_DAILY)
+    return rollups.stream_production_daily(spark, folder, target, checkpoint)
+
+
+def stream_movement_daily(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_place(spark, "stream-movement", "movement_daily", MOVEMENT_DAILY)
+    return rollups.stream_movement_daily(spark, folder, target, checkpoint)
+
+
+def stream_store_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_place(spark, "stream-store-sales", "store_sales_daily", STORE_SALES_DAILY)
+    return rollups.stream_store_sales_daily(spark, folder, target, checkpoint)

@@ -184,3 +184,11 @@ TARGET_SCHEMAS: dict[str, T.StructType] = {
     "movement_daily": MOVEMENT_DAILY,
     "production_daily": PRODUCTION_DAILY,
 }
+STORE_SALES_DAILY = _struct(
+    ("site", T.StringType()),
+    ("store_code", T.StringType()),
+    ("sale_date", T.DateType()),
+    ("lines", T.LongType()),
+    ("gross_value", T.DecimalType(28, 2)),
+    ("net_value", T.DecimalType(28, 2)),
+)
