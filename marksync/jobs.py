@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import feeds, master, receipts, staging, stock, sync
+from marksync.plans import catchup, feeds, master, receipts, staging, stock, sync
 from marksync.schemas import MOVEMENT_DAILY, PRODUCTION_DAILY, STORE_SALES_DAILY
 from marksync.session import run_folder
 from marksync.sources.tables import Tables
@@ -115,11 +115,18 @@ def sync_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catch_up_production_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily production runs from 2026-10-02 through 2027-01-01 into an empty target."""
-    targets = sync.default_targets(spark, run_folder(spark, "catch-up-production"))
-    sync.run_daily("production_daily", _tables(spark, folder), targets,
-                   dt.date(2026, 10, 2), dt.date(2027, 1, 1))
-    return targets["production_daily"].read()
+    """What daily production runs with as_of 2026-10-02 .. 2027-01-01 leave in an empty target.
+
+    Computed as the single catch-up run they equal; ``plans.sync.run_daily`` is
+    the day-by-day loop, and the tests check that both leave the same target.
+    """
+    return catchup.production_after_daily_runs(_tables(spark, folder), dt.date(2027, 1, 1))
+
+
+def catch_up_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """What daily main-site receipt runs with as_of 2026-10-01 .. 2027-01-01 leave in an empty target."""
+    return catchup.receipts_after_daily_runs(_tables(spark, folder), "main", dt.date(2026, 10, 1),
+                                             dt.date(2027, 1, 1))
 
 
 # -- receipt reports --------------------------------------------------------------

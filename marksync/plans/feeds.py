@@ -31,6 +31,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marksync.functions.dates import day_start, in_half_open, lookback_window
 from marksync.operators.increments import backfill_window, id_increment, lookback_increment
@@ -243,16 +244,8 @@ def movement_daily(t: Tables, as_of: dt.date = DEFAULT_AS_OF, last_day: dt.date
     return numbered.select("id", "day", "store_code", "book_value", "movement_code")
 
 
-def production_daily(t: Tables, as_of: dt.date = DEFAULT_AS_OF, last_day: dt.date | None = DEFAULT_LAST_DAY,
-                     id_mark: int = 0, compat: bool = False, prune: bool = True) -> DataFrame:
-    """Gross, net and net book value and quantity of production per closed day.
-
-    A day with joined rows but no matching value or document type still gives a
-    row, with NULL measures, and so still advances the target's last day.  With
-    ``compat`` the range ends at 23:59:59 of the day before ``as_of``.
-    """
-    compat_end = (day_start(as_of) - dt.timedelta(seconds=1)) if compat else None
-    docs = _documents(t, last_day, as_of, compat_end)
+def production_measures(t: Tables, docs: DataFrame, prune: bool = True) -> DataFrame:
+    """The four production measures per day of ``docs`` (no ids)."""
     joined = _lines_and_values(t, docs, prune=prune)
     value_types = sized_broadcast(t.codes("value_type").select(F.col("id").alias("value_type_id")))
     doc_types = sized_broadcast(t.codes("doc_type").select(
@@ -263,16 +256,56 @@ def production_daily(t: Tables, as_of: dt.date = DEFAULT_AS_OF, last_day: dt.dat
     def measure(value_type: int, doc_type: str, column: str):
         return F.sum(F.when((vt == value_type) & (kind == doc_type), F.col(column)))
 
-    rolled = typed.groupBy(F.to_date("doc_ts").alias("day")).agg(
+    return typed.groupBy(F.to_date("doc_ts").alias("day")).agg(
         measure(GROSS, PRODUCTION_RECEIPT, "value").alias("gross_value"),
         measure(NET, PRODUCTION_RECEIPT, "value").alias("net_value"),
         measure(NET_BOOK, PRODUCTION_ISSUE, "value").alias("net_book_value"),
         measure(NET, PRODUCTION_RECEIPT, "quantity").alias("quantity"),
     )
+
+
+def production_daily(t: Tables, as_of: dt.date = DEFAULT_AS_OF, last_day: dt.date | None = DEFAULT_LAST_DAY,
+                     id_mark: int = 0, compat: bool = False, prune: bool = True) -> DataFrame:
+    """Gross, net and net book value and quantity of production per closed day.
+
+    A day with joined rows but no matching value or document type still gives a
+    row, with NULL measures, and so still advances the target's last day.  With
+    ``compat`` the range ends at 23:59:59 of the day before ``as_of``.
+    """
+    compat_end = (day_start(as_of) - dt.timedelta(seconds=1)) if compat else None
+    rolled = production_measures(t, _documents(t, last_day, as_of, compat_end), prune=prune)
     numbered = consecutive_ids(rolled, "id", "day", [], _floor_mark(id_mark))
     return numbered.select("id", "day", "gross_value", "net_value", "net_book_value", "quantity")
 
 
+MEASURES = ("gross_value", "net_value", "net_book_value", "quantity")
+
+
+def production_drift(t: Tables, loaded: DataFrame) -> DataFrame:
+    """Days of a production target whose measures differ from a fresh computation.
+
+    Each target day is recomputed over all documents dated on it; a day with no
+    source rows recomputes as NULL.  NULL equals NULL.
+    """
+    days = loaded.select("day").where(F.col("day").isNotNull()).distinct()
+    lo, hi = days.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        docs = t.stock_doc.limit(0)
+    else:
+        docs = t.stock_doc.where(in_half_open(F.col("doc_ts"), day_start(lo), day_start(hi + dt.timedelta(days=1))))
+    fresh = production_measures(t, docs).join(days, "day", "left_semi")
+    value = T.DecimalType(28, 3)
+
+    def long_form(df: DataFrame, name: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast(value).alias(name)) for m in MEASURES])
+        return df.select("day", F.inline(pairs))
+
+    mine, theirs = long_form(loaded, "target_value"), long_form(fresh, "source_value")
+    compared = mine.join(theirs, ["day", "measure"], "left")
+    return (compared.where(~F.col("target_value").eqNullSafe(F.col("source_value")))
+            .select("day", "measure", "target_value", "source_value"))
+
+
 # -- reference SQL of the default runs (mark 0, empty targets, as_of 2027-01-01) --
 
 NEW_PRODUCTS_SQL = """
@@ -385,3 +418,18 @@ FROM j GROUP BY day
 
 PRODUCTION_DAILY_SQL = _production_sql("d.doc_ts < TIMESTAMP '2027-01-01 00:00:00'")
 PRODUCTION_DAILY_TO_LAST_SECOND_SQL = _production_sql("d.doc_ts <= TIMESTAMP '2026-12-31 23:59:59'")
+
+BACKFILL_OCTOBER_SQL = f"""
+SELECT {_RECEIPT_COLS} FROM receipt_line
+WHERE site = 'main' AND sale_date BETWEEN DATE '2026-10-01' AND DATE '2026-10-31'
+"""
+
+BACKFILL_OCTOBER_ABOVE_MARK_SQL = f"""
+SELECT {_RECEIPT_COLS} FROM receipt_line
+WHERE site = 'main' AND sale_date BETWEEN DATE '2026-10-01' AND DATE '2026-10-31'
+  AND trx_id > (SELECT CASE WHEN min(trx_id) > 0 THEN min(trx_id) ELSE 0 END FROM receipt_line
+                WHERE site = 'main' AND sale_date BETWEEN DATE '2026-10-01' AND DATE '2026-10-31')
+"""
+
+PRODUCTION_SINCE_START_SQL = _production_sql("d.doc_ts < TIMESTAMP '2027-01-01 00:00:00'").replace(
+    "d.doc_ts >= TIMESTAMP '2026-10-01 00:00:00' AND ", "")

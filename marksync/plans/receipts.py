@@ -417,3 +417,32 @@ def sample_receipts_for_audit(t: Tables, k: int = 5, seed: int = 42) -> DataFram
         key, *[F.col(c).asc_nulls_first() for c in ALL_RECEIPT_COLUMNS])
     picked = lines.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") <= k)
     return picked.select(*ALL_RECEIPT_COLUMNS)
+
+
+def receipt_reconciliation(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per site and day: lines on each side, source trx_ids the target lacks, gross totals."""
+    keys = ["site", "sale_date"]
+
+    def per_day(lines: DataFrame, prefix: str) -> DataFrame:
+        return lines.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_lines"),
+            F.sum("gross_actual_value").alias(f"{prefix}_gross")
+        ).select(*[F.col(k).alias(f"{prefix}_{k}") for k in keys], f"{prefix}_lines", f"{prefix}_gross")
+
+    source_ids = source.select("site", "sale_date", "trx_id").distinct()
+    target_ids = target.select("site", "trx_id").distinct()
+    missing = (source_ids.join(target_ids, ["site", "trx_id"], "left_anti")
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("missing_trx"))
+               .select(*[F.col(k).alias(f"missing_{k}") for k in keys], "missing_trx"))
+    src, tgt = per_day(source, "source"), per_day(target, "target")
+    both = src.join(tgt, [F.col(f"source_{k}").eqNullSafe(F.col(f"target_{k}")) for k in keys], "full")
+    both = both.select(*[F.coalesce(f"source_{k}", f"target_{k}").alias(k) for k in keys],
+                       "source_lines", "target_lines", "source_gross", "target_gross")
+    joined = both.join(missing, [F.col(k).eqNullSafe(F.col(f"missing_{k}")) for k in keys], "left")
+    zero = F.lit(0).cast(SUM2)
+    return joined.select(
+        *keys, F.coalesce("source_lines", F.lit(0)).alias("source_lines"),
+        F.coalesce("target_lines", F.lit(0)).alias("target_lines"),
+        F.coalesce("missing_trx", F.lit(0)).alias("missing_trx"),
+        F.coalesce(F.col("source_gross").cast(SUM2), zero).alias("source_gross"),
+        F.coalesce(F.col("target_gross").cast(SUM2), zero).alias("target_gross"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksync.operators.keys import append_new_keys
 from marksync.schemas import CATEGORY, STOCK_DOC
 from marksync.session import run_folder
-from marksync.sources.stage import read_csv_stage, write_csv_stage
+from marksync.sources.stage import publish_kept, read_csv_stage, write_csv_stage
 from marksync.sources.tables import Tables
 from marksync.sources.targets import Target
 
@@ -42,3 +43,9 @@ def dedupe_target(target: Target) -> DataFrame:
     """
     target.replace(target.read().distinct())
     return target.read()
+
+
+def append_missing_keys(batch: DataFrame, target: Target, keys: list[str]) -> DataFrame:
+    """Append batch rows whose key the target lacks, one per key; return the rows appended."""
+    _, stage = publish_kept(append_new_keys(batch, target.read(), keys), target)
+    return stage.read(target.spark, target.schema)

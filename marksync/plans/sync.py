@@ -21,13 +21,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.functions.dates import lookback_window, parse_window
 from marksync.operators.marks import latest_id, max_day_mark, max_id_mark
 from marksync.plans import feeds
-from marksync.schemas import TARGET_SCHEMAS
-from marksync.sources.stage import publish, replay_leftovers
+from marksync.schemas import RECEIPT_COLUMNS, TARGET_SCHEMAS
+from marksync.sources.stage import publish, publish_kept, replay_leftovers
 from marksync.sources.tables import Tables
 from marksync.sources.targets import Target, targets_under
 
@@ -201,3 +202,36 @@ def run_daily(name: str, t: Tables, targets: Mapping[str, Target], first: dt.dat
         counts.append(run_feed(name, t, targets, day))
         day += dt.timedelta(days=1)
     return counts
+
+
+def backfill_in_chunks(t: Tables, site: str, start: dt.date, end: dt.date, days: int,
+                       target: Target) -> DataFrame:
+    """Backfill ``start``..``end`` as consecutive chunks of ``days`` days; return all rows appended.
+
+    Every chunk skips the trx_ids the target held when the backfill began, so the
+    chunks together append exactly what one backfill of the whole range would,
+    even when one trx_id has versions dated in different chunks.  Those ids are
+    fixed once with a reliable checkpoint, cut to the trx_id range of the lines
+    dated in the range.  The staged batches are kept (marked as loaded), so the
+    rows appended are read back from them.
+    """
+    if days < 1:
+        raise ValueError("a chunk must hold at least one day")
+    lo_id, hi_id = feeds.receipt_window_bounds(t, site, start, end)
+    if lo_id is None:
+        return t.site(site).select(*RECEIPT_COLUMNS).limit(0)
+    loaded_before = (target.read().select("trx_id").where(F.col("trx_id").between(lo_id, hi_id))
+                     .distinct().checkpoint())
+    stages = []
+    lo = start
+    while lo <= end:
+        hi = min(lo + dt.timedelta(days=days - 1), end)
+        _, stage = publish_kept(feeds.backfill_receipts(t, site, lo, hi, loaded_before), target)
+        stages.append(stage)
+        lo = hi + dt.timedelta(days=1)
+    spark = t.spark
+    parts = [stage.read(spark, target.schema) for stage in stages]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -113,6 +113,19 @@ def publish(batch: DataFrame, target: Target, fmt: str = "parquet") -> int:
     return rows
 
 
+def publish_kept(batch: DataFrame, target: Target, fmt: str = "parquet") -> tuple[int, Stage]:
+    """As ``publish``, but keep the stage (marked as loaded) for reading back."""
+    spark = target.spark
+    stage = write_stage(batch, target, fmt)
+    staged = stage.read(spark, target.schema)
+    rows = staged.count()
+    if rows:
+        target.append(staged)
+    files.touch(spark, f"{stage.path}/_PUBLISHED")
+    stage.made_here = False
+    return rows, stage
+
+
 def leftover_stages(target: Target) -> list[Stage]:
     """Complete stages of earlier runs that were never marked as loaded."""
     spark = target.spark
