@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marksync.operators.joins import sized_broadcast
+from marksync.session import shared_root
 
 
 def consecutive_ids(df: DataFrame, id_col: str, group_col: str, order_cols: Sequence[str],
-                    start: int) -> DataFrame:
+                    start: int, fix_input: bool = True) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` without gaps, never decreasing with ``group_col``.
 
     Rows are counted per group (one small row per day), the groups' offsets come
     from a running sum over those counts, and rows are numbered inside their
-    group.  No step puts all rows into one partition.
+    group.  No step puts all rows into one partition.  The input is read twice
+    (counts, then rows), so by default it is first fixed with a reliable
+    checkpoint in the shared folder: the rows to number are rollup output, small
+    next to the joins that produce them, which then run once.
     """
+    if fix_input:
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"))
     ordered = Window.orderBy(F.col(group_col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     offsets = counts.select(group_col, (F.sum("_rows").over(ordered) - F.col("_rows")).alias("_offset"))
