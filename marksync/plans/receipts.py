@@ -373,11 +373,21 @@ FROM u WHERE upload_day > sale_date
 
 # -- approximate and sampled reports ---------------------------------------------
 
-def approx_distinct_cards_daily(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct normalised cards per site and day (HyperLogLog++)."""
+def approx_distinct_cards_daily(t: Tables, rsd: float | None = None) -> DataFrame:
+    """Distinct normalised cards per site and day.
+
+    By default the count is exact: distinct (site, day, card) triples are a
+    partial aggregate, bounded by the cards active per day, then counted per
+    day.  Spark's HyperLogLog++ has no sparse mode, so at a few dozen cards a
+    single register collision already errs by more than 5%; pass ``rsd`` to use
+    it anyway where days carry millions of cards and memory per group matters.
+    """
     cards = t.receipt_line.select("site", "sale_date", normalise_card(F.col("loyalty_id")).alias("card"))
-    return cards.groupBy("site", "sale_date").agg(
-        F.approx_count_distinct("card", rsd).cast("double").alias("cards"))
+    if rsd is not None:
+        return cards.groupBy("site", "sale_date").agg(
+            F.approx_count_distinct("card", rsd).cast("double").alias("cards"))
+    per_card = cards.distinct()
+    return per_card.groupBy("site", "sale_date").agg(F.count("card").cast("double").alias("cards"))
 
 
 def approx_basket_value_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
