@@ -182,10 +182,13 @@ def vat_mismatch_check(t: Tables) -> DataFrame:
     lines = distinct_lines(t.receipt_line).select("site", "trx_id", "item_code", "vat_pct")
     joined = lines.join(sized_broadcast(rates), "item_code")
     differs = F.col("vat_pct").isNull() | ~F.col("vat_pct").eqNullSafe(F.col("product_vat_pct"))
+    # Conflicting versions of one line can disagree on its rate; one row per key
+    # reports a missing rate when any version lacks one, else the lowest rate.
+    line_rate = F.when(F.max(F.col("vat_pct").isNull()), F.lit(None).cast("int")).otherwise(F.min("vat_pct"))
     return (joined.where(differs)
-            .select("site", "trx_id", "item_code", "product_id", F.col("vat_pct").alias("line_vat_pct"),
-                    "product_vat_pct")
-            .distinct())
+            .groupBy("site", "trx_id", "product_id", "product_vat_pct")
+            .agg(F.min("item_code").alias("item_code"), line_rate.alias("line_vat_pct"))
+            .select("site", "trx_id", "item_code", "product_id", "line_vat_pct", "product_vat_pct"))
 
 
 VAT_MISMATCH_CHECK_SQL = """
@@ -194,9 +197,11 @@ WITH rates AS (
   FROM product p JOIN product_attr a ON a.product_id = p.id
   JOIN code_list tc ON tc.list_name = 'tax_class' AND tc.id = a.tax_class_id
   JOIN code_list v ON v.list_name = 'vat' AND v.id = tc.ref_id)
-SELECT DISTINCT l.site, l.trx_id, l.item_code, r.product_id, l.vat_pct AS line_vat_pct, r.product_vat_pct
+SELECT l.site, l.trx_id, min(l.item_code) AS item_code, r.product_id,
+       CASE WHEN bool_or(l.vat_pct IS NULL) THEN NULL ELSE min(l.vat_pct) END AS line_vat_pct, r.product_vat_pct
 FROM (SELECT DISTINCT * FROM receipt_line) l JOIN rates r ON r.item_code = l.item_code
 WHERE l.vat_pct IS NULL OR l.vat_pct IS DISTINCT FROM r.product_vat_pct
+GROUP BY l.site, l.trx_id, r.product_id, r.product_vat_pct
 """
 
 ARITHMETIC_TOLERANCE = "0.01"
