@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.functions.dates import lookback_window, parse_window
-from marksync.operators.marks import latest_id, max_day_mark, max_id_mark
+from marksync.operators.marks import latest_id
 from marksync.plans import feeds
 from marksync.schemas import RECEIPT_COLUMNS, TARGET_SCHEMAS
 from marksync.sources.stage import publish, publish_kept, replay_leftovers
@@ -67,6 +67,11 @@ class Marks:
     backfill: tuple[dt.date, dt.date] | None = None
 
 
+def _floor(mark) -> int:
+    """An empty target has mark 0."""
+    return int(mark) if mark is not None else 0
+
+
 def default_targets(spark: SparkSession, root: str) -> dict[str, Target]:
     return targets_under(spark, root, TARGET_SCHEMAS)
 
@@ -82,14 +87,13 @@ def read_marks(t: Tables, targets: Mapping[str, Target], as_of: dt.date,
     for name in ("products", "barcodes", "product_bans", "categories", "category_products",
                  "receipts", "tobacco_receipts"):
         if name in wanted:
-            m.target[name] = max_id_mark(targets[name].read(), MARK_COLUMN[name])
+            m.target[name] = _floor(targets[name].max_of(MARK_COLUMN[name]))
     if "barcodes" in m.target:
         m.target["alt_codes"] = m.target["barcodes"]
     for name in ROLLUPS:
         if name in wanted:
-            loaded = targets[name].read()
-            m.last_day[name] = max_day_mark(loaded, "day")
-            m.target[name] = max_id_mark(loaded, "id")
+            m.last_day[name] = targets[name].max_of("day")
+            m.target[name] = _floor(targets[name].max_of("id"))
     probes = {
         "products": feeds.products_source_mark,
         "barcodes": feeds.units_source_mark,

@@ -10,7 +10,10 @@ versions are left in place for readers that already resolved them.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.sources import files
@@ -50,6 +53,22 @@ class Target:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(data)
 
+    def max_of(self, column: str):
+        """Highest value of ``column``; None when the target holds no rows.
+
+        Read from parquet footer statistics (aggregate push-down of the parquet
+        V2 reader), so a mark on a huge target reads only file footers.  Falls
+        back to scanning the one column when a file carries no statistics.
+        """
+        data = self.data_path()
+        if not files.exists(self.spark, data):
+            return None
+        try:
+            with footer_statistics(self.spark):
+                return self.spark.read.schema(self.schema).parquet(data).agg(F.max(column)).first()[0]
+        except Exception:
+            return self.read().agg(F.max(column)).first()[0]
+
     # -- writing ------------------------------------------------------------
     def conform(self, df: DataFrame) -> DataFrame:
         """Columns in the target's order and types, matched by name."""
@@ -71,3 +90,24 @@ def targets_under(spark: SparkSession, root: str, schemas: dict[str, T.StructTyp
     """One target per name, each in its own folder under ``root``."""
     root = root.rstrip("/")
     return {name: Target(spark, f"{root}/{name}", schema, name) for name, schema in schemas.items()}
+
+
+@contextmanager
+def footer_statistics(spark: SparkSession):
+    """Plan parquet reads with the V2 reader and let it answer MIN/MAX/COUNT from footers."""
+    v1 = spark.conf.get("spark.sql.sources.useV1SourceList", "avro,csv,json,kafka,orc,parquet,text")
+    settings = {
+        "spark.sql.sources.useV1SourceList": ",".join(x for x in v1.split(",") if x.strip() != "parquet"),
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

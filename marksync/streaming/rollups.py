@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from marksync.operators.joins import sized_broadcast
 from marksync.operators.keys import consecutive_ids
-from marksync.operators.marks import max_id_mark
 from marksync.plans.feeds import (GRILL_MOVEMENTS, GROSS, NET, NET_BOOK, PRODUCTION_ISSUE,
                                   PRODUCTION_RECEIPT)
 from marksync.schemas import ALL_RECEIPT_COLUMNS, LINE_VALUE, RECEIPT_LINE
@@ -87,7 +86,7 @@ def store_sales_rows(lines: DataFrame, delay: str = RECEIPT_DELAY) -> DataFrame:
 
 def _numbered_sink(target: Target, name: str, order_cols: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        mark = max_id_mark(target.read(), "id")
+        mark = target.max_of("id") or 0
         numbered = consecutive_ids(batch, "id", "day", order_cols, mark)
         append_batch_once(target, numbered, batch_id, name)
     return write
