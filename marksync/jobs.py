@@ -30,18 +30,31 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-# -- feeds, default run: empty targets -------------------------------------------
+# -- feeds, default run: each publishes into a fresh, empty target ---------------
+
+def _published(spark: SparkSession, folder: str, name: str, backfill_texts=None,
+               marks: sync.Marks | None = None) -> DataFrame:
+    """Run one feed through the real publish path and return what its target holds."""
+    targets = sync.default_targets(spark, run_folder(spark, f"feed-{name}"))
+    sync.run_feed(name, _tables(spark, folder), targets, AS_OF, backfill_texts, marks)
+    return targets[name].read()
+
+
+def _rollup_marks(name: str) -> sync.Marks:
+    """A rollup target whose last loaded day is the default, with no ids used yet."""
+    return sync.Marks(as_of=AS_OF, target={name: 0}, last_day={name: feeds.DEFAULT_LAST_DAY})
+
 
 def feed_products(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.products(_tables(spark, folder), mark=0)
+    return _published(spark, folder, "products")
 
 
 def feed_barcodes(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.barcodes(_tables(spark, folder), mark=0)
+    return _published(spark, folder, "barcodes")
 
 
 def feed_alt_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.alt_codes(_tables(spark, folder), mark=0)
+    return _published(spark, folder, "alt_codes")
 
 
 def feed_alt_codes_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,23 +62,23 @@ def feed_alt_codes_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_product_bans(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.product_bans(_tables(spark, folder), mark=0)
+    return _published(spark, folder, "product_bans")
 
 
 def feed_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.categories(_tables(spark, folder), mark=0)
+    return _published(spark, folder, "categories")
 
 
 def feed_category_products(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.category_products(_tables(spark, folder), mark=0)
+    return _published(spark, folder, "category_products")
 
 
 def feed_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.receipts(_tables(spark, folder), "main", AS_OF, mark=0)
+    return _published(spark, folder, "receipts")
 
 
 def feed_tobacco_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.receipts(_tables(spark, folder), "tobacco", AS_OF, mark=0)
+    return _published(spark, folder, "tobacco_receipts")
 
 
 def feed_receipts_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +86,7 @@ def feed_receipts_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_movement_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.movement_daily(_tables(spark, folder), AS_OF, feeds.DEFAULT_LAST_DAY, 0)
+    return _published(spark, folder, "movement_daily", marks=_rollup_marks("movement_daily"))
 
 
 def feed_movement_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +94,7 @@ def feed_movement_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_production_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.production_daily(_tables(spark, folder), AS_OF, feeds.DEFAULT_LAST_DAY, 0)
+    return _published(spark, folder, "production_daily", marks=_rollup_marks("production_daily"))
 
 
 def feed_production_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +102,8 @@ def feed_production_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    start, end = parse_window(*BACKFILL_TEXTS)
-    t = _tables(spark, folder)
-    empty = spark.createDataFrame([], "trx_id long")
-    return feeds.backfill_receipts(t, "main", start, end, empty)
+    """A dated backfill of the main site for October 2026 into an empty target."""
+    return _published(spark, folder, "receipts", backfill_texts=BACKFILL_TEXTS)
 
 
 def backfill_receipts_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +140,12 @@ def catch_up_receipts(spark: SparkSession, folder: str) -> DataFrame:
                                              dt.date(2027, 1, 1))
 
 
+def receipts_missed_by_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and day, lines daily receipt runs from 2026-10-01 to 2027-01-01 load and miss."""
+    return catchup.receipts_missed_by_daily_runs(_tables(spark, folder), dt.date(2026, 10, 1),
+                                                 dt.date(2027, 1, 1))
+
+
 # -- receipt reports --------------------------------------------------------------
 
 def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:

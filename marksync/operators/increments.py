@@ -50,8 +50,7 @@ def backfill_window(source: DataFrame, target: DataFrame, id_col: str, day_col:
                     start: dt.date, end: dt.date) -> DataFrame:
     """Rows dated in the window whose id the target lacks anywhere, older gaps included."""
     batch = source.where(date_range(day_col, start, end))
-    loaded = target.select(id_col).where(F.col(id_col).isNotNull())
-    return batch.join(loaded.distinct(), on=id_col, how="left_anti").select(source.columns)
+    return batch.join(target.select(id_col), on=id_col, how="left_anti").select(source.columns)
 
 
 def closed_day_increment(source: DataFrame, ts_col: str, last_day: dt.date | None,

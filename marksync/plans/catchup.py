@@ -30,12 +30,12 @@ from marksync.functions.dates import LOOKBACK_DAYS
 from marksync.operators.joins import sized_broadcast
 from marksync.plans import feeds
 from marksync.schemas import RECEIPT_COLUMNS
-from marksync.sources.tables import Tables
+from marksync.sources.tables import SITES, Tables
 
 
-def receipts_after_daily_runs(t: Tables, site: str, first: dt.date, last: dt.date,
-                              start_mark: int = 0, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Lines that daily lookback runs with ``as_of`` from ``first`` to ``last`` append."""
+def _lines_with_run_marks(t: Tables, site: str, first: dt.date, last: dt.date, start_mark: int,
+                          days: int) -> DataFrame:
+    """Lines dated in the period's windows, each with the mark of the first run that covers its date."""
     spark = t.spark
     lines = t.site(site).where(F.col("sale_date").between(F.lit(first - dt.timedelta(days=days)), F.lit(last)))
     runs = (last - first).days + 1
@@ -53,8 +53,32 @@ def receipts_after_daily_runs(t: Tables, site: str, first: dt.date, last: dt.dat
                                                                     F.lit(start_mark))).alias("mark")))
     thresholds = (per_day.select("sale_date", F.greatest(run_of, F.lit(0)).alias("run"))
                   .join(marks, "run").select("sale_date", "mark"))
-    return (lines.join(sized_broadcast(thresholds), "sale_date")
-            .where(F.col("trx_id") > F.col("mark")).select(*RECEIPT_COLUMNS))
+    return lines.join(sized_broadcast(thresholds), "sale_date")
+
+
+def receipts_after_daily_runs(t: Tables, site: str, first: dt.date, last: dt.date,
+                              start_mark: int = 0, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Lines that daily lookback runs with ``as_of`` from ``first`` to ``last`` append."""
+    marked = _lines_with_run_marks(t, site, first, last, start_mark, days)
+    return marked.where(F.col("trx_id") > F.col("mark")).select(*RECEIPT_COLUMNS)
+
+
+def receipts_missed_by_daily_runs(t: Tables, first: dt.date, last: dt.date, start_mark: int = 0,
+                                  days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per site and day: lines that daily lookback runs over the period load, and lines they miss.
+
+    A line is missed when it was uploaded too late for every window that covered
+    its date; those are the dates a dated backfill has to fill.
+    """
+    parts = []
+    for site in SITES:
+        marked = _lines_with_run_marks(t, site, first, last, start_mark, days)
+        missed = F.col("trx_id") <= F.col("mark")
+        parts.append(marked.groupBy(F.lit(site).alias("site"), "sale_date").agg(
+            F.count(F.when(~missed, F.lit(1))).alias("lines_loaded"),
+            F.count(F.when(missed, F.lit(1))).alias("lines_missed"),
+            F.sum(F.when(missed, F.col("gross_actual_value"))).cast("decimal(28,2)").alias("gross_missed")))
+    return parts[0].unionByName(parts[1])
 
 
 def production_after_daily_runs(t: Tables, last: dt.date, last_day: dt.date | None = None,

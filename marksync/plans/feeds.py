@@ -63,7 +63,7 @@ def _floor_mark(mark: int | None) -> int:
 # -- master data --------------------------------------------------------------
 
 def products_source_mark(t: Tables) -> int | None:
-    return latest_id(t.product, "id")
+    return t.max_of("product", "id")
 
 
 def products(t: Tables, mark: int = 0, hi: int | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def alt_codes_compat(t: Tables, mark: int = 0, hi: int | None = None) -> DataFra
 
 
 def bans_source_mark(t: Tables) -> int | None:
-    return latest_id(t.product_ban, "id")
+    return t.max_of("product_ban", "id")
 
 
 def product_bans(t: Tables, mark: int = 0, hi: int | None = None) -> DataFrame:
@@ -152,7 +152,7 @@ def categories(t: Tables, mark: int = 0, hi: int | None = None) -> DataFrame:
 
 
 def category_links_source_mark(t: Tables) -> int | None:
-    return latest_id(t.category_product, "id")
+    return t.max_of("category_product", "id")
 
 
 def category_products(t: Tables, mark: int = 0, hi: int | None = None) -> DataFrame:
@@ -183,8 +183,18 @@ def receipts(t: Tables, site: str = "main", as_of: dt.date = DEFAULT_AS_OF, mark
     return batch.select(*RECEIPT_COLUMNS)
 
 
-def backfill_receipts(t: Tables, site: str, start: dt.date, end: dt.date, loaded: DataFrame) -> DataFrame:
-    """Lines of one site dated ``start`` through ``end`` whose trx_id the target lacks."""
+def backfill_receipts(t: Tables, site: str, start: dt.date, end: dt.date, loaded: DataFrame,
+                      bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """Lines of one site dated ``start`` through ``end`` whose trx_id the target lacks.
+
+    ``bounds`` (the lowest and highest trx_id dated in the range, as probed) cut
+    the target to that id range, so only its matching row groups are read.
+    """
+    if bounds is not None:
+        lo, hi = bounds
+        if lo is None:
+            return t.site(site).select(*RECEIPT_COLUMNS).limit(0)
+        loaded = loaded.where(F.col("trx_id").between(F.lit(lo), F.lit(hi)))
     return backfill_window(t.site(site).select(*RECEIPT_COLUMNS), loaded, "trx_id", "sale_date", start, end)
 
 

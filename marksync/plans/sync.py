@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.functions.dates import lookback_window, parse_window
-from marksync.operators.marks import latest_id
 from marksync.plans import feeds
 from marksync.schemas import RECEIPT_COLUMNS, TARGET_SCHEMAS
 from marksync.sources.stage import publish, publish_kept, replay_leftovers
@@ -132,7 +131,7 @@ def build_batch(name: str, t: Tables, targets: Mapping[str, Target], m: Marks) -
     if name in SITE_OF:
         if m.backfill:
             start, end = m.backfill
-            return feeds.backfill_receipts(t, SITE_OF[name], start, end, targets[name].read())
+            return feeds.backfill_receipts(t, SITE_OF[name], start, end, targets[name].read(), m.window[name])
         return feeds.receipts(t, SITE_OF[name], m.as_of, mark, m.window[name])
     if name == "movement_daily":
         return feeds.movement_daily(t, m.as_of, m.last_day[name], mark)
@@ -144,7 +143,7 @@ def build_batch(name: str, t: Tables, targets: Mapping[str, Target], m: Marks) -
 def status_frame(spark: SparkSession, t: Tables, targets: Mapping[str, Target], as_of: dt.date) -> DataFrame:
     """Per feed: source and target marks and whether the feed has work."""
     m = read_marks(t, targets, as_of)
-    m.source["barcodes"] = m.source["alt_codes"] = latest_id(t.product_unit, "id")
+    m.source["barcodes"] = m.source["alt_codes"] = t.max_of("product_unit", "id")
     rows = []
     for name in STATUS_ORDER:
         if name in ROLLUPS:
@@ -191,11 +190,19 @@ def run_all(spark: SparkSession, t: Tables, targets: Mapping[str, Target], as_of
     return spark.createDataFrame(done, RESULT_SCHEMA)
 
 
-def run_feed(name: str, t: Tables, targets: Mapping[str, Target], as_of: dt.date) -> int:
-    """Run one feed on its own: replay, read marks, publish."""
+def run_feed(name: str, t: Tables, targets: Mapping[str, Target], as_of: dt.date,
+             backfill_texts: tuple[str, str] | None = None, marks: Marks | None = None) -> int:
+    """Run one feed on its own: replay leftovers, read its marks, publish its batch.
+
+    ``marks`` replaces the marks read from the targets (for a rollup that should
+    start after a given day, say); ``backfill_texts`` turns a receipt feed into a
+    dated backfill, validated before anything is read.
+    """
+    backfill = parse_window(*backfill_texts) if backfill_texts else None
     replay_leftovers(targets[name], MARK_COLUMN.get(name))
-    m = read_marks(t, targets, as_of, names=(name,))
-    return publish(build_batch(name, t, targets, m), targets[name])
+    if marks is None:
+        marks = read_marks(t, targets, as_of, backfill, names=(name,))
+    return publish(build_batch(name, t, targets, marks), targets[name])
 
 
 def run_daily(name: str, t: Tables, targets: Mapping[str, Target], first: dt.date, last: dt.date) -> list[int]:

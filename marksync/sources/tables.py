@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksync.schemas import SOURCE_SCHEMAS
+from marksync.sources.targets import footer_statistics
 
 SITES = ("main", "tobacco")
 
@@ -52,6 +53,17 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.folder, merged)
 
+    def max_of(self, name: str, column: str):
+        """Highest value of one column of a whole table, from parquet footers when possible."""
+        if self.folder is not None and name not in self._frames:
+            try:
+                with footer_statistics(self.spark):
+                    reader = self.spark.read.schema(SOURCE_SCHEMAS[name])
+                    return reader.parquet(f"{self.folder}/{name}.parquet").agg(F.max(column)).first()[0]
+            except Exception:
+                pass
+        return self[name].agg(F.max(column)).first()[0]
+
     def site(self, site: str) -> DataFrame:
         """Receipt lines of one site (main shops or tobacco kiosks)."""
         return site_lines(self.receipt_line, site)

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 
 from marksync import jobs
-from marksync.plans import receipts, staging
+from marksync.plans import feeds, receipts, staging
 from marksync.schemas import RECEIPT_LINE
 from marksync.session import run_folder
 from marksync.sources.stage import read_csv_stage, write_csv_stage
@@ -122,14 +122,14 @@ def _plan(df) -> str:
 
 
 def test_receipt_feed_pushes_its_bounds_into_the_scan(spark, sf001):
-    plan = _plan(jobs.feed_receipts(spark, sf001))
+    plan = _plan(feeds.receipts(Tables(spark, sf001), "main", dt.date(2027, 1, 1), mark=0))
     assert "EqualTo(site,main)" in plan
     assert "GreaterThanOrEqual(sale_date,2026-12-27)" in plan
     assert "GreaterThan(trx_id,0)" in plan
 
 
 def test_lookups_are_broadcast_and_no_python_runs(spark, sf001):
-    for job in (jobs.feed_products, jobs.enrich_receipt_lines, jobs.category_sales_daily,
+    for job in (jobs.feed_alt_codes_compat, jobs.enrich_receipt_lines, jobs.category_sales_daily,
                 jobs.vat_mismatch_check, jobs.daily_store_sales, jobs.late_receipt_lines):
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
