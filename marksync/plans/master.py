@@ -143,18 +143,23 @@ def _parent_ids(t: Tables, parent: str, column: str) -> DataFrame:
 
 
 def orphan_references(t: Tables) -> DataFrame:
-    """Per reference the feeds join on: child rows, orphan rows and orphan keys."""
+    """Per reference the feeds join on: child rows, orphan rows and orphan keys.
+
+    Each child column is first reduced to (value, rows), a partial aggregate, so
+    a value carried by a third of the child rows is one row before any join.
+    """
     parts = []
     for child, column, label, parent, parent_col in REFERENCES:
-        refs = t[child].select(F.col(column).alias("_ref"))
+        counts = t[child].groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_rows"))
         known = _parent_ids(t, parent, parent_col).distinct().withColumn("_known", F.lit(True))
         orphan = F.col("_ref").isNotNull() & F.col("_known").isNull()
-        parts.append(refs.join(known, "_ref", "left").agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count(F.when(orphan, F.lit(1))).alias("orphan_rows"),
-            F.countDistinct(F.when(orphan, F.col("_ref"))).alias("orphan_keys"),
+        parts.append(counts.join(known, "_ref", "left").agg(
+            F.sum("_rows").alias("child_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+            F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"),
         ).select(F.lit(f"{child}.{column}").alias("child"), F.lit(label).alias("parent"),
-                 "child_rows", "orphan_rows", "orphan_keys"))
+                 F.coalesce(F.col("child_rows"), F.lit(0)).cast("long").alias("child_rows"),
+                 F.col("orphan_rows").cast("long").alias("orphan_rows"), "orphan_keys"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
