@@ -35,7 +35,6 @@ from pyspark.sql import types as T
 
 from marksync.functions.dates import day_start, in_half_open, lookback_window
 from marksync.operators.increments import backfill_window, id_increment, lookback_increment
-from marksync.operators.joins import sized_broadcast
 from marksync.operators.keys import consecutive_ids
 from marksync.operators.marks import latest_id, window_id_bounds
 from marksync.operators.pruning import within_range_of
@@ -72,11 +71,11 @@ def products(t: Tables, mark: int = 0, hi: int | None = None) -> DataFrame:
     new = id_increment(t.product, "id", _floor_mark(mark), hi).select(
         F.col("id").alias("product_id"), "code", "name")
     attrs = t.product_attr.select("product_id", "tax_class_id")
-    vat = sized_broadcast(t.codes("tax_class").select(
-        F.col("id").alias("tax_class_id"), F.col("ref_id").alias("vat_id")))
+    vat = t.codes("tax_class").select(
+        F.col("id").alias("tax_class_id"), F.col("ref_id").alias("vat_id"))
     units = t.product_unit.where(F.col("link_type") == BASE_UNIT_LINK).select("product_id", "unit_id")
-    unit_codes = sized_broadcast(t.codes("unit").select(
-        F.col("id").alias("unit_id"), F.col("code").alias("unit_code")))
+    unit_codes = t.codes("unit").select(
+        F.col("id").alias("unit_id"), F.col("code").alias("unit_code"))
     return (new.join(attrs, "product_id").join(vat, "tax_class_id")
             .join(units, "product_id").join(unit_codes, "unit_id")
             .select("product_id", "code", "name", "unit_code", "vat_id"))
@@ -134,8 +133,8 @@ def bans_source_mark(t: Tables) -> int | None:
 def product_bans(t: Tables, mark: int = 0, hi: int | None = None) -> DataFrame:
     """New bans whose rule exists, with the rule's name."""
     hi = bans_source_mark(t) if hi is None else hi
-    rules = sized_broadcast(t.codes("ban_rule").select(
-        F.col("id").alias("rule_id"), F.col("name").alias("rule_name")))
+    rules = t.codes("ban_rule").select(
+        F.col("id").alias("rule_id"), F.col("name").alias("rule_name"))
     return (id_increment(t.product_ban, "id", _floor_mark(mark), hi)
             .join(rules, "rule_id")
             .select(F.col("id").alias("ban_id"), "product_id", "rule_id", "rule_name"))
@@ -257,9 +256,9 @@ def movement_daily(t: Tables, as_of: dt.date = DEFAULT_AS_OF, last_day: dt.date
 def production_measures(t: Tables, docs: DataFrame, prune: bool = True) -> DataFrame:
     """The four production measures per day of ``docs`` (no ids)."""
     joined = _lines_and_values(t, docs, prune=prune)
-    value_types = sized_broadcast(t.codes("value_type").select(F.col("id").alias("value_type_id")))
-    doc_types = sized_broadcast(t.codes("doc_type").select(
-        F.col("id").alias("doc_type_id"), F.col("code").alias("doc_type")))
+    value_types = t.codes("value_type").select(F.col("id").alias("value_type_id"))
+    doc_types = t.codes("doc_type").select(
+        F.col("id").alias("doc_type_id"), F.col("code").alias("doc_type"))
     typed = joined.join(value_types, "value_type_id").join(doc_types, "doc_type_id")
     vt, kind = F.col("value_type_id"), F.col("doc_type")
 

@@ -33,15 +33,20 @@ SUM2 = T.DecimalType(28, 2)
 SUM3 = T.DecimalType(28, 3)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Lines with exact copies collapsed (all 22 columns, NULL equal to NULL)."""
-    return lines.select(*ALL_RECEIPT_COLUMNS).distinct()
+    lines = lines.select(*ALL_RECEIPT_COLUMNS)
+    return lines if already_distinct else lines.distinct()
+
+
+def _lines(t: Tables) -> DataFrame:
+    return distinct_lines(t.receipt_line, t.receipts_distinct)
 
 
 def daily_store_sales(t: Tables) -> DataFrame:
     """Lines, receipts, quantity, gross, net and discount per site, store and day."""
     day = ["site", "store_code", "sale_date"]
-    per_receipt = distinct_lines(t.receipt_line).groupBy(*day, "till", "seq_no").agg(
+    per_receipt = _lines(t).groupBy(*day, "till", "seq_no").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
         F.sum("gross_actual_value").alias("gross_value"), F.sum("net_actual_value").alias("net_value"),
         F.sum("gross_discount").alias("discount"))
@@ -62,7 +67,7 @@ FROM (SELECT DISTINCT * FROM receipt_line) GROUP BY site, store_code, sale_date
 
 def daily_vat_summary(t: Tables) -> DataFrame:
     """Gross, net and VAT per site, day and VAT code."""
-    sums = distinct_lines(t.receipt_line).groupBy("site", "sale_date", "vat_code").agg(
+    sums = _lines(t).groupBy("site", "sale_date", "vat_code").agg(
         F.sum("gross_actual_value").alias("gross_value"), F.sum("net_actual_value").alias("net_value"))
     return sums.withColumn("vat_value", F.col("gross_value") - F.col("net_value"))
 
@@ -75,7 +80,7 @@ FROM (SELECT DISTINCT * FROM receipt_line) GROUP BY site, sale_date, vat_code
 
 
 def _item_days(t: Tables, keys: list[str]) -> DataFrame:
-    return distinct_lines(t.receipt_line).groupBy(*keys).agg(
+    return _lines(t).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
         F.sum("gross_actual_value").alias("gross_value"))
 
@@ -93,7 +98,7 @@ FROM (SELECT DISTINCT * FROM receipt_line) GROUP BY sale_date, item_code
 
 def top_items_per_store(t: Tables, k: int = TOP_ITEMS) -> DataFrame:
     """The ``k`` items with the highest gross value per site and store."""
-    per_item = distinct_lines(t.receipt_line).groupBy("site", "store_code", "item_code").agg(
+    per_item = _lines(t).groupBy("site", "store_code", "item_code").agg(
         F.sum("gross_actual_value").alias("gross_value"))
     order = Window.partitionBy("site", "store_code").orderBy(
         F.col("gross_value").desc_nulls_last(), F.col("item_code").asc_nulls_last())
@@ -135,7 +140,7 @@ GROUP BY r.sale_date, cp.category_id
 
 def banned_item_sales(t: Tables) -> DataFrame:
     """Lines and gross value of banned products per site, day and ban rule."""
-    facts = distinct_lines(t.receipt_line).groupBy("site", "sale_date", "item_code").agg(
+    facts = _lines(t).groupBy("site", "sale_date", "item_code").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("gross_actual_value").alias("gross_value"))
     rules = t.codes("ban_rule").select(F.col("id").alias("rule_id"), F.col("code").alias("rule_code"))
     banned = (_product_codes(t).join(t.product_ban.select("product_id", "rule_id"), "product_id")
@@ -179,7 +184,7 @@ def vat_mismatch_check(t: Tables) -> DataFrame:
     rates = (_product_codes(t).join(t.product_attr.select("product_id", "tax_class_id"), "product_id")
              .join(tax, "tax_class_id").join(vat, "vat_id")
              .select("item_code", "product_id", "product_vat_pct"))
-    lines = distinct_lines(t.receipt_line).select("site", "trx_id", "item_code", "vat_pct")
+    lines = _lines(t).select("site", "trx_id", "item_code", "vat_pct")
     joined = lines.join(sized_broadcast(rates), "item_code")
     differs = F.col("vat_pct").isNull() | ~F.col("vat_pct").eqNullSafe(F.col("product_vat_pct"))
     # Conflicting versions of one line can disagree on its rate; one row per key
@@ -219,7 +224,7 @@ def receipt_arithmetic_check(t: Tables) -> DataFrame:
     ]
     cases = F.array(*[F.struct(F.lit(name).alias("check_name"), expected.cast(EXPECTED).alias("expected"),
                                F.col(actual).alias("actual")) for name, expected, actual in checks])
-    exploded = distinct_lines(t.receipt_line).select("site", "trx_id", F.inline(cases))
+    exploded = _lines(t).select("site", "trx_id", F.inline(cases))
     fails = F.abs(F.col("expected") - F.col("actual")) > F.lit(ARITHMETIC_TOLERANCE).cast("decimal(3,2)")
     return exploded.where(fails).select("site", "trx_id", "check_name", "expected", "actual")
 
@@ -239,7 +244,7 @@ WHERE abs(expected - actual) > 0.01
 
 def loyalty_card_daily(t: Tables) -> DataFrame:
     """Receipts, lines and gross value per normalised card and day."""
-    carded = distinct_lines(t.receipt_line).withColumn("card", normalise_card(F.col("loyalty_id"))).where(
+    carded = _lines(t).withColumn("card", normalise_card(F.col("loyalty_id"))).where(
         F.col("card").isNotNull())
     per_receipt = carded.groupBy("card", "sale_date", "site", "store_code", "till", "seq_no").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("gross_actual_value").alias("gross_value"))
@@ -262,7 +267,7 @@ BASKET = ["site", "store_code", "till", "sale_date", "seq_no"]
 
 def basket_summary(t: Tables) -> DataFrame:
     """One row per till receipt: lines, distinct items, quantity, value, discount, card use."""
-    per_item = distinct_lines(t.receipt_line).groupBy(*BASKET, "item_code").agg(
+    per_item = _lines(t).groupBy(*BASKET, "item_code").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
         F.sum("gross_actual_value").alias("gross_value"), F.sum("gross_discount").alias("discount"),
         F.max(F.col("loyalty_id").isNotNull()).alias("has_card"))
@@ -283,7 +288,7 @@ FROM (SELECT DISTINCT * FROM receipt_line) GROUP BY site, store_code, till, sale
 def item_price_periods(t: Tables) -> DataFrame:
     """First and last day, days and lines per site, item and list price."""
     keys = ["site", "item_code", "gross_list_price"]
-    per_day = (distinct_lines(t.receipt_line).where(F.col("gross_list_price").isNotNull())
+    per_day = (_lines(t).where(F.col("gross_list_price").isNotNull())
                .groupBy(*keys, "sale_date").agg(F.count(F.lit(1)).alias("lines")))
     return per_day.groupBy(*keys).agg(
         F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"),
@@ -397,7 +402,7 @@ def approx_distinct_cards_daily(t: Tables, rsd: float | None = None) -> DataFram
 
 def approx_basket_value_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of basket totals per site and store."""
-    baskets = distinct_lines(t.receipt_line).groupBy(*BASKET).agg(F.sum("gross_actual_value").alias("total"))
+    baskets = _lines(t).groupBy(*BASKET).agg(F.sum("gross_actual_value").alias("total"))
     q = baskets.groupBy("site", "store_code").agg(
         F.count(F.lit(1)).alias("baskets"),
         F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy).alias("q"))
@@ -426,7 +431,7 @@ def sample_receipts_for_audit(t: Tables, k: int = 5, seed: int = 42) -> DataFram
     replacement that depends only on the seed and the data, not on partitioning.
     The top-k per group runs partially before the shuffle.
     """
-    lines = distinct_lines(t.receipt_line)
+    lines = _lines(t)
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in ALL_RECEIPT_COLUMNS])
     order = Window.partitionBy("site", "store_code", "sale_date").orderBy(
         key, *[F.col(c).asc_nulls_first() for c in ALL_RECEIPT_COLUMNS])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marksync.operators.joins import sized_broadcast
 from marksync.operators.prefix import prior_max
 from marksync.plans.feeds import NET
 from marksync.sources.tables import Tables
@@ -45,8 +44,8 @@ GROUP BY 1, 2, 3, 4
 
 def stock_value_by_store_month(t: Tables) -> DataFrame:
     """Net value, quantity and documents per store, month and document type."""
-    doc_types = sized_broadcast(t.codes("doc_type").select(
-        F.col("id").alias("doc_type_id"), F.col("code").alias("doc_type")))
+    doc_types = t.codes("doc_type").select(
+        F.col("id").alias("doc_type_id"), F.col("code").alias("doc_type"))
     joined = (_joined(t, t.stock_doc, t.line_value.where(F.col("value_type_id") == NET))
               .join(doc_types, "doc_type_id", "left")
               .withColumn("month", F.trunc(F.to_date("doc_ts"), "month")))

@@ -14,20 +14,27 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marksync.operators.joins import fits
 from marksync.schemas import SOURCE_SCHEMAS
 from marksync.sources.targets import footer_statistics
 
 SITES = ("main", "tobacco")
+CODE_LIST_MAX_ROWS = 100_000  # code tables hold a few dozen rows; far more means a wrong table
 
 
 class Tables:
     """Source tables of one database snapshot, keyed by table name."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, receipts_distinct: bool = False):
+        """``receipts_distinct`` declares that receipt_line holds no exact copies
+        (for instance because it is the output of the receipt dedupe job), so
+        reports over distinct lines can skip their de-duplication shuffle."""
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self.receipts_distinct = receipts_distinct
+        self._codes_fit: bool | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -51,7 +58,7 @@ class Tables:
         """A copy in which some tables are swapped for other DataFrames."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.folder, merged)
+        return Tables(self.spark, self.folder, merged, self.receipts_distinct)
 
     def max_of(self, name: str, column: str):
         """Highest value of one column of a whole table, from parquet footers when possible."""
@@ -69,8 +76,15 @@ class Tables:
         return site_lines(self.receipt_line, site)
 
     def codes(self, list_name: str) -> DataFrame:
-        """One code list (unit, tax_class, vat, ban_rule, doc_type, ...)."""
-        return code_list(self.code_list, list_name)
+        """One code list (unit, tax_class, vat, ban_rule, doc_type, ...).
+
+        The code table's size is checked once; when it fits, every list drawn
+        from it carries a broadcast hint, which survives the callers' selects.
+        """
+        if self._codes_fit is None:
+            self._codes_fit = fits(self.code_list, CODE_LIST_MAX_ROWS)
+        codes = F.broadcast(self.code_list) if self._codes_fit else self.code_list
+        return code_list(codes, list_name)
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:

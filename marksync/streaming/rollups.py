@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.operators.joins import sized_broadcast
 from marksync.operators.keys import consecutive_ids
 from marksync.plans.feeds import (GRILL_MOVEMENTS, GROSS, NET, NET_BOOK, PRODUCTION_ISSUE,
                                   PRODUCTION_RECEIPT)
@@ -44,9 +43,9 @@ def _joined_values(t: Tables, values: DataFrame) -> DataFrame:
 
 def production_daily_rows(t: Tables, values: DataFrame, delay: str = DOC_DELAY) -> DataFrame:
     """The streaming production rollup: one row per day once the day is closed."""
-    value_types = sized_broadcast(t.codes("value_type").select(F.col("id").alias("value_type_id")))
-    doc_types = sized_broadcast(t.codes("doc_type").select(
-        F.col("id").alias("doc_type_id"), F.col("code").alias("doc_type")))
+    value_types = t.codes("value_type").select(F.col("id").alias("value_type_id"))
+    doc_types = t.codes("doc_type").select(
+        F.col("id").alias("doc_type_id"), F.col("code").alias("doc_type"))
     typed = _joined_values(t, values).join(value_types, "value_type_id").join(doc_types, "doc_type_id")
     vt, kind = F.col("value_type_id"), F.col("doc_type")
 
