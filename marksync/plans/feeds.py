@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.functions.dates import day_start, in_half_open, lookback_window
-from marksync.operators.increments import backfill_window, id_increment, lookback_increment
+from marksync.operators.increments import (backfill_window, closed_day_increment, id_increment,
+                                           lookback_increment)
 from marksync.operators.keys import consecutive_ids
 from marksync.operators.marks import latest_id, window_id_bounds
 from marksync.operators.pruning import within_range_of
@@ -210,12 +211,12 @@ def backfill_receipts_compat(t: Tables, site: str, start: dt.date, end: dt.date,
 # -- daily rollups of stock documents -----------------------------------------
 
 def _documents(t: Tables, last_day: dt.date | None, as_of: dt.date, compat_end: dt.datetime | None) -> DataFrame:
+    """Documents of the closed days after ``last_day``; with ``compat_end``, through that instant."""
+    if compat_end is None:
+        return closed_day_increment(t.stock_doc, "doc_ts", last_day, as_of)
     start = day_start(last_day + dt.timedelta(days=1)) if last_day else None
     ts = F.col("doc_ts")
-    if compat_end is None:
-        window = in_half_open(ts, start, day_start(as_of))
-    else:
-        window = (ts <= F.lit(compat_end)) & (ts >= F.lit(start) if start is not None else F.lit(True))
+    window = (ts <= F.lit(compat_end)) & (ts >= F.lit(start) if start is not None else F.lit(True))
     return t.stock_doc.where(window)
 
 

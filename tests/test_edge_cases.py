@@ -208,3 +208,31 @@ def test_an_invalid_backfill_fails_before_any_load(spark):
     with pytest.raises(ValueError):
         sync.run_all(spark, t, targets, dt.date(2027, 1, 1), backfill_texts=("2026.12.31", "2026.12.1"))
     assert targets["products"].read().count() == 0
+
+
+def test_backfill_requests_get_a_reason(spark):
+    from marksync.functions.dates import validate_windows
+
+    requests = spark.createDataFrame(
+        [("2024.9.1", "2024.10.1"), ("2024.10.1", "2024.9.1"), ("2024.2.30", "2024.3.1"),
+         ("2024.1.1", "x"), (None, "2024.1.1")], "start_text string, end_text string")
+    got = [(r.start, r.end, r.problem) for r in validate_windows(requests).collect()]
+    assert got == [(dt.date(2024, 9, 1), dt.date(2024, 10, 1), None),
+                   (dt.date(2024, 10, 1), dt.date(2024, 9, 1), "start_after_end"),
+                   (None, dt.date(2024, 3, 1), "bad_start"),
+                   (dt.date(2024, 1, 1), None, "bad_end"),
+                   (None, dt.date(2024, 1, 1), "half_window")]
+
+
+def test_a_replayed_micro_batch_is_appended_once(spark):
+    from marksync.schemas import RECEIPT_TARGET
+    from marksync.sources.targets import Target
+    from marksync.streaming.sinks import append_batch_once
+
+    target = Target(spark, f"{run_folder(spark, 'test-replay')}/lines", RECEIPT_TARGET)
+    batch = spark.createDataFrame([receipt(1, dt.date(2026, 12, 1))[:21], receipt(1, dt.date(2026, 12, 1))[:21]],
+                                  RECEIPT_TARGET)
+    assert append_batch_once(target, batch, 7) == 2
+    assert append_batch_once(target, batch, 7) == 0
+    assert append_batch_once(target, batch, 8) == 2
+    assert target.read().count() == 4

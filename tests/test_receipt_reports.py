@@ -31,3 +31,18 @@ CASES = [
 def test_report_matches_sql(spark, request, data, job, sql):
     folder = request.getfixturevalue(data)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_reports_over_a_deduplicated_table_skip_the_dedupe(spark, odd):
+    from marksync.session import run_folder
+    from marksync.sources.tables import Tables
+    from tests.conftest import rows_of_spark
+
+    t = Tables(spark, odd)
+    path = f"{run_folder(spark, 'test-clean-lines')}/receipt_line"
+    t.receipt_line.distinct().write.parquet(path)
+    clean = Tables(spark, odd, frames={"receipt_line": spark.read.parquet(path)}, receipts_distinct=True)
+    for report in (receipts.daily_store_sales, receipts.basket_summary, receipts.item_sales_daily):
+        plan = report(clean)._jdf.queryExecution().executedPlan().toString()
+        assert rows_of_spark(report(clean)) == rows_of_spark(report(t))
+        assert plan.count("Exchange") < report(t)._jdf.queryExecution().executedPlan().toString().count("Exchange")
