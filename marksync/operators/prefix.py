@@ -10,7 +10,9 @@ of ``block_size`` consecutive values:
    small enough for one task even at billions of ids;
 3. inside a block a range window gives the maximum of smaller ids.
 
-Callers deduplicate first, so a group of copies never makes a block large.
+Blocks are sized from the probed id range so that there are at most a million
+of them.  Callers deduplicate first, so a group of copies never makes a block
+large.
 """
 
 from __future__ import annotations
@@ -20,12 +22,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 1 << 16
+MIN_BLOCK = 1 << 16
+MAX_BLOCKS = 1_000_000
+
+
+def block_size_for(df: DataFrame, order_col: str) -> int:
+    """Ids per block so that the id range makes at most ``MAX_BLOCKS`` blocks."""
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return MIN_BLOCK
+    return max(MIN_BLOCK, -(-(int(hi) - int(lo) + 1) // MAX_BLOCKS))
 
 
 def prior_max(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, out_col: str,
-              block_size: int = DEFAULT_BLOCK) -> DataFrame:
+              block_size: int | None = None) -> DataFrame:
+    """Add ``out_col``: the greatest ``value_col`` among rows with the same ``keys``
+    and a strictly smaller ``order_col`` (NULL when there is none)."""
     keys = list(keys)
+    if block_size is None:
+        block_size = block_size_for(df, order_col)
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
     block_max = blocked.groupBy(*keys, "_block").agg(F.max(value_col).alias("_block_max"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

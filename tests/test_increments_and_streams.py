@@ -91,3 +91,19 @@ def test_receipt_stream_appends_each_line_once_across_restarts(spark):
     keys = Counter((r.site, r.trx_id) for r in out.collect())
     assert keys == Counter({("main", 1): 1, ("main", 2): 1, ("main", 3): 1, ("tobacco", 1): 1, ("tobacco", 4): 1})
     assert out.where("trx_id = 2").first().item_code == "000100000"
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300), st.integers(0, 50)),
+                min_size=1, max_size=40),
+       st.sampled_from([1, 7, 64]))
+def test_prior_max_equals_a_brute_force_scan(spark, rows, block):
+    from marksync.operators.prefix import prior_max
+
+    df = spark.createDataFrame(rows, "k string, id long, v long")
+    got = Counter(tuple(r) for r in prior_max(df, ["k"], "id", "v", "p", block_size=block).collect())
+    want = Counter()
+    for k, i, v in rows:
+        earlier = [w for k2, j, w in rows if k2 == k and j < i]
+        want[(k, i, v, max(earlier) if earlier else None)] += 1
+    assert got == want
