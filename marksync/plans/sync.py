@@ -71,8 +71,13 @@ def _floor(mark) -> int:
     return int(mark) if mark is not None else 0
 
 
+# Receipt targets are the large ones; laying them out by sale date lets date-bounded
+# reads (reports, reconciliations of a period) skip whole folders.
+TARGET_LAYOUTS = {"receipts": ("sale_date",), "tobacco_receipts": ("sale_date",)}
+
+
 def default_targets(spark: SparkSession, root: str) -> dict[str, Target]:
-    return targets_under(spark, root, TARGET_SCHEMAS)
+    return targets_under(spark, root, TARGET_SCHEMAS, TARGET_LAYOUTS)
 
 
 def read_marks(t: Tables, targets: Mapping[str, Target], as_of: dt.date,

@@ -24,11 +24,15 @@ FIRST_VERSION = "v00000"
 class Target:
     """One reporting table at ``path`` with a declared schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, name: str = ""):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, name: str = "",
+                 partition_by: tuple[str, ...] = ()):
+        """``partition_by`` names columns the rows are laid out by (e.g. the sale
+        date of receipt lines), so reads bounded on them skip whole folders."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.name = name or self.path.rsplit("/", 1)[-1]
+        self.partition_by = tuple(partition_by)
 
     # -- layout -------------------------------------------------------------
     @property
@@ -51,7 +55,7 @@ class Target:
         data = self.data_path()
         if not files.exists(self.spark, data):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(data)
+        return self.spark.read.schema(self.schema).parquet(data).select(*self.schema.fieldNames())
 
     def max_of(self, column: str):
         """Highest value of ``column``; None when the target holds no rows.
@@ -74,22 +78,29 @@ class Target:
         """Columns in the target's order and types, matched by name."""
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
+    def _writer(self, df: DataFrame, mode: str):
+        writer = self.conform(df).write.mode(mode)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+
     def append(self, df: DataFrame) -> None:
-        self.conform(df).write.mode("append").parquet(self.data_path())
+        self._writer(df, "append").parquet(self.data_path())
 
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as a new version and publish it atomically."""
         current = self.live_version()
         nxt = f"v{int(current[1:]) + 1:05d}"
-        self.conform(df).write.mode("errorifexists").parquet(f"{self.path}/{nxt}")
+        self._writer(df, "errorifexists").parquet(f"{self.path}/{nxt}")
         files.touch(self.spark, f"{self.path}/_versions/{nxt}")
         return nxt
 
 
-def targets_under(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> dict[str, Target]:
+def targets_under(spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                  layouts: dict[str, tuple[str, ...]] | None = None) -> dict[str, Target]:
     """One target per name, each in its own folder under ``root``."""
     root = root.rstrip("/")
-    return {name: Target(spark, f"{root}/{name}", schema, name) for name, schema in schemas.items()}
+    layouts = layouts or {}
+    return {name: Target(spark, f"{root}/{name}", schema, name, layouts.get(name, ()))
+            for name, schema in schemas.items()}
 
 
 @contextmanager
