@@ -134,3 +134,20 @@ def test_lookups_are_broadcast_and_no_python_runs(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in _plan(jobs.enrich_receipt_lines(spark, sf001))
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from marksync.operators.joins import fits, sized_broadcast
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(50)], "id long, name string")
+    assert fits(small, max_rows=50) and not fits(small, max_rows=49)
+    assert not fits(small, max_rows=100, max_bytes=50 * 18 - 1) and fits(small, max_rows=100, max_bytes=50 * 18)
+    facts = spark.range(1000).withColumnRenamed("id", "id")
+    assert "BroadcastHashJoin" in _plan(facts.join(sized_broadcast(small), "id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(facts.join(sized_broadcast(small, max_rows=10), "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
