@@ -37,8 +37,7 @@ def lookback_increment(source: DataFrame, id_col: str, day_col: str, start: dt.d
 
     Rows dated outside the window are never returned, even with a new id.  With
     ``skip_window_min`` the lower bound is raised to the window's lowest id when
-    that id is above the mark and that id itself is left out, as the original
-    nightly job did.
+    that id is above the mark and that id itself is left out (the legacy rule).
     """
     lower = mark
     if skip_window_min and lo is not None and lo > mark:

@@ -20,8 +20,7 @@ movement_daily     book value of movements 103 and 114 per day and store
 production_daily   four production measures per closed day
 =================  =====================================================
 
-The ``*_compat`` variants reproduce the original nightly job's row selection
-where it differs (skipped window minimum, midnight end bound, 23:59:59 end
+The ``*_compat`` variants keep the legacy selection rules where they differ (skipped window minimum, midnight end bound, 23:59:59 end
 bound, alternate codes without a mark of their own).
 """
 
@@ -199,7 +198,7 @@ def backfill_receipts(t: Tables, site: str, start: dt.date, end: dt.date, loaded
 
 
 def backfill_receipts_compat(t: Tables, site: str, start: dt.date, end: dt.date, mark: int) -> DataFrame:
-    """A dated backfill as the original job ran it: above the target's mark only."""
+    """A dated backfill under the legacy rule: above the target's mark only."""
     lo, hi = receipt_window_bounds(t, site, start, end)
     if hi is None:
         return t.site(site).select(*RECEIPT_COLUMNS).limit(0)
