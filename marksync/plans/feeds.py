@@ -20,8 +20,9 @@ movement_daily     book value of movements 103 and 114 per day and store
 production_daily   four production measures per closed day
 =================  =====================================================
 
-The ``*_compat`` variants keep the legacy selection rules where they differ (skipped window minimum, midnight end bound, 23:59:59 end
-bound, alternate codes without a mark of their own).
+The ``*_compat`` variants keep the legacy selection rules where they differ:
+the skipped window minimum, the midnight and 23:59:59 end bounds, and alternate
+codes without a mark of their own.
 """
 
 from __future__ import annotations
