@@ -151,3 +151,18 @@ def test_broadcast_only_behind_a_size_check(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_partitioned_target_keeps_rows_marks_and_rewrites(spark, odd):
+    from marksync.plans import sync
+
+    lines = Tables(spark, odd).site("main").drop("site")
+    target = sync.default_targets(spark, run_folder(spark, "test-partitioned"))["receipts"]
+    assert target.partition_by == ("sale_date",)
+    target.append(lines)
+    assert rows_of_spark(target.read()) == rows_of_spark(lines)
+    assert target.read().where("sale_date IS NULL").count() == lines.where("sale_date IS NULL").count() > 0
+    assert target.max_of("trx_id") == lines.agg({"trx_id": "max"}).first()[0]
+    target.replace(target.read().distinct())
+    assert rows_of_spark(target.read()) == Counter(set(rows_of_spark(lines)))
+    assert "PartitionFilters: [isnotnull(sale_date" in _plan(target.read().where("sale_date >= date'2026-12-01'"))
