@@ -37,3 +37,35 @@ def append(df: DataFrame, url: str, table: str, properties: dict[str, str],
     (df.write.format("jdbc").mode("append")
      .options(url=url, dbtable=table, batchsize=str(batch_rows), isolationLevel="READ_COMMITTED", **properties)
      .save())
+
+
+def append_committed_once(df: DataFrame, url: str, table: str, staging_table: str,
+                          properties: dict[str, str], batch_rows: int = INSERT_BATCH_ROWS) -> None:
+    """Append ``df`` so that readers of ``table`` see all of it or none of it.
+
+    The rows are written in parallel, ``batch_rows`` per round trip, into
+    ``staging_table``, which must not exist yet.  One transaction on the database
+    then copies them into ``table`` and drops the staging table, and commits once.
+    A failure before that commit leaves ``table`` untouched.
+    """
+    (df.write.format("jdbc").mode("errorifexists")
+     .options(url=url, dbtable=staging_table, batchsize=str(batch_rows), **properties).save())
+    jvm = df.sparkSession.sparkContext._jvm
+    info = jvm.java.util.Properties()
+    for key, value in properties.items():
+        if key in ("user", "password"):
+            info.setProperty(key, value)
+    if "driver" in properties:
+        jvm.java.lang.Class.forName(properties["driver"])
+    connection = jvm.java.sql.DriverManager.getConnection(url, info)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging_table}")
+        statement.executeUpdate(f"DROP TABLE {staging_table}")
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
