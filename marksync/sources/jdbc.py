@@ -13,6 +13,8 @@ target by one ``INSERT ... SELECT`` in a single transaction on the database.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 INSERT_BATCH_ROWS = 1_000
@@ -69,3 +71,41 @@ def append_committed_once(df: DataFrame, url: str, table: str, staging_table: st
         raise
     finally:
         connection.close()
+
+
+class JdbcTarget:
+    """A reporting table in a relational database, usable wherever a ``Target`` is.
+
+    Marks are computed by the database (``SELECT max(...)``), rows are appended
+    through a staging table and one commit, and stages stay in the shared work
+    folder ``stage_folder``.  Atomic rewrites are left to the database.
+    """
+
+    def __init__(self, spark, url: str, table: str, schema, properties: dict[str, str], stage_folder: str):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.name = table
+        self.schema = schema
+        self.properties = dict(properties)
+        self.path = stage_folder.rstrip("/")
+        self.partition_by: tuple[str, ...] = ()
+
+    @property
+    def stage_root(self) -> str:
+        return f"{self.path}/_stages"
+
+    def read(self) -> DataFrame:
+        return (self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.properties)
+                .load().select(*[self.schema[f.name].name for f in self.schema.fields]))
+
+    def max_of(self, column: str):
+        query = f"SELECT max({column}) AS mark FROM {self.table}"
+        return probe(self.spark, self.url, query, self.properties).first()["mark"]
+
+    def conform(self, df: DataFrame) -> DataFrame:
+        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+
+    def append(self, df: DataFrame) -> None:
+        staging = f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
+        append_committed_once(self.conform(df), self.url, self.table, staging, self.properties)
