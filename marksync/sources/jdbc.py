@@ -96,8 +96,9 @@ class JdbcTarget:
         return f"{self.path}/_stages"
 
     def read(self) -> DataFrame:
-        return (self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.properties)
-                .load().select(*[self.schema[f.name].name for f in self.schema.fields]))
+        """The table's rows in the declared column order and types."""
+        rows = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.properties).load()
+        return self.conform(rows)
 
     def max_of(self, column: str):
         query = f"SELECT max({column}) AS mark FROM {self.table}"
