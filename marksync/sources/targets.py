@@ -85,15 +85,31 @@ class Target:
     def append(self, df: DataFrame) -> None:
         self._writer(df, "append").parquet(self.data_path())
 
-    def replace(self, df: DataFrame) -> str:
+    def replace(self, df: DataFrame, max_records_per_file: int | None = None) -> str:
         """Write ``df`` as a new version and publish it atomically."""
         current = self.live_version()
         nxt = f"v{int(current[1:]) + 1:05d}"
-        self._writer(df, "errorifexists").parquet(f"{self.path}/{nxt}")
+        writer = self._writer(df, "errorifexists")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.parquet(f"{self.path}/{nxt}")
         files.touch(self.spark, f"{self.path}/_versions/{nxt}")
         return nxt
 
 
+def compact(target: Target, writers_per_partition: int = 8, max_records_per_file: int = 5_000_000) -> str:
+    """Rewrite a target's many small per-run files as few large ones, atomically.
+
+    Rows are laid out by the target's partition columns; a row hash spreads each
+    partition over ``writers_per_partition`` tasks, so one hot date never lands
+    in a single task, and files are capped at ``max_records_per_file`` rows.
+    """
+    rows = target.read()
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(writers_per_partition))
+    laid_out = rows.repartition(*[F.col(c) for c in target.partition_by], spread)
+    return target.replace(laid_out, max_records_per_file)
+
+
 def targets_under(spark: SparkSession, root: str, schemas: dict[str, T.StructType],
                   layouts: dict[str, tuple[str, ...]] | None = None) -> dict[str, Target]:
     """One target per name, each in its own folder under ``root``."""

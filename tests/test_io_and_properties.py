@@ -166,3 +166,20 @@ def test_partitioned_target_keeps_rows_marks_and_rewrites(spark, odd):
     target.replace(target.read().distinct())
     assert rows_of_spark(target.read()) == Counter(set(rows_of_spark(lines)))
     assert "PartitionFilters: [isnotnull(sale_date" in _plan(target.read().where("sale_date >= date'2026-12-01'"))
+
+
+def test_compaction_keeps_rows_and_leaves_fewer_files(spark, odd):
+    import glob
+
+    from marksync.plans import sync
+    from marksync.sources.targets import compact
+
+    lines = Tables(spark, odd).site("main").drop("site")
+    target = sync.default_targets(spark, run_folder(spark, "test-compact"))["receipts"]
+    for day in ("2026-10-15", "2026-11-15", "2026-12-15"):
+        target.append(lines.where(f"sale_date <= date'{day}'").repartition(8))
+    before = rows_of_spark(target.read())
+    files = len(glob.glob(f"{target.data_path()}/*/*.parquet"))
+    compact(target, writers_per_partition=2)
+    assert rows_of_spark(target.read()) == before
+    assert len(glob.glob(f"{target.data_path()}/*/*.parquet")) < files
