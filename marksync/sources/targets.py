@@ -78,18 +78,30 @@ class Target:
         """Columns in the target's order and types, matched by name."""
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def _writer(self, df: DataFrame, mode: str):
-        writer = self.conform(df).write.mode(mode)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+    def _writer(self, df: DataFrame, mode: str, writers_per_partition: int = 4):
+        """A writer in the target's layout.
+
+        For a laid-out target the rows are first shuffled by the partition
+        columns plus a row hash, so every partition value is written by at most
+        ``writers_per_partition`` tasks (a few files per date per append instead
+        of one per task and date), and a hot date still has several writers.
+        """
+        rows = self.conform(df)
+        if not self.partition_by:
+            return rows.write.mode(mode)
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(writers_per_partition))
+        rows = rows.repartition(*[F.col(c) for c in self.partition_by], spread)
+        return rows.write.mode(mode).partitionBy(*self.partition_by)
 
     def append(self, df: DataFrame) -> None:
         self._writer(df, "append").parquet(self.data_path())
 
-    def replace(self, df: DataFrame, max_records_per_file: int | None = None) -> str:
+    def replace(self, df: DataFrame, max_records_per_file: int | None = None,
+                writers_per_partition: int = 4) -> str:
         """Write ``df`` as a new version and publish it atomically."""
         current = self.live_version()
         nxt = f"v{int(current[1:]) + 1:05d}"
-        writer = self._writer(df, "errorifexists")
+        writer = self._writer(df, "errorifexists", writers_per_partition)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(f"{self.path}/{nxt}")
@@ -104,10 +116,7 @@ def compact(target: Target, writers_per_partition: int = 8, max_records_per_file
     partition over ``writers_per_partition`` tasks, so one hot date never lands
     in a single task, and files are capped at ``max_records_per_file`` rows.
     """
-    rows = target.read()
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(writers_per_partition))
-    laid_out = rows.repartition(*[F.col(c) for c in target.partition_by], spread)
-    return target.replace(laid_out, max_records_per_file)
+    return target.replace(target.read(), max_records_per_file, writers_per_partition)
 
 
 def targets_under(spark: SparkSession, root: str, schemas: dict[str, T.StructType],
