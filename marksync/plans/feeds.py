@@ -88,19 +88,32 @@ def units_source_mark(t: Tables) -> int | None:
     return latest_id(t.product_unit.join(known, "product_id", "left_semi"), "id")
 
 
-def _unit_codes(t: Tables, mark: int, hi: int | None, code_type: int) -> DataFrame:
+def unit_codes(t: Tables, mark: int, hi: int | None,
+               code_types: tuple[int, ...] = (BARCODE_TYPE, ALT_CODE_TYPE)) -> DataFrame:
+    """Codes of the given types on product units above ``mark`` whose product exists.
+
+    Barcodes and alternate codes share one unit range; a sync run extracts both
+    types with one join and lets each feed keep its own type.
+    """
     known = t.product.select(F.col("id").alias("product_id"))
     units = (id_increment(t.product_unit, "id", _floor_mark(mark), hi)
              .join(known, "product_id", "left_semi")
              .select(F.col("id").alias("product_unit_id"), "product_id"))
-    codes = t.product_code.where(F.col("code_type_id") == code_type).select("product_unit_id", "code")
+    codes = (t.product_code.where(F.col("code_type_id").isin(*code_types))
+             .select("product_unit_id", "code_type_id", "code"))
     return units.join(codes, "product_unit_id")
 
 
-def barcodes(t: Tables, mark: int = 0, hi: int | None = None, loaded: DataFrame | None = None) -> DataFrame:
+def _codes_of(t: Tables, mark: int, hi: int | None, code_type: int, shared: DataFrame | None) -> DataFrame:
+    codes = shared if shared is not None else unit_codes(t, mark, hi, (code_type,))
+    return codes.where(F.col("code_type_id") == code_type)
+
+
+def barcodes(t: Tables, mark: int = 0, hi: int | None = None, loaded: DataFrame | None = None,
+             shared: DataFrame | None = None) -> DataFrame:
     """Distinct (unit, barcode) pairs of units above the barcode mark, text exact."""
-    hi = units_source_mark(t) if hi is None else hi
-    rows = (_unit_codes(t, mark, hi, BARCODE_TYPE)
+    hi = units_source_mark(t) if hi is None and shared is None else hi
+    rows = (_codes_of(t, mark, hi, BARCODE_TYPE, shared)
             .select("product_id", "product_unit_id", F.col("code").alias("barcode"))
             .dropDuplicates(["product_unit_id", "barcode"]))
     if loaded is not None:
@@ -111,10 +124,11 @@ def barcodes(t: Tables, mark: int = 0, hi: int | None = None, loaded: DataFrame
     return rows
 
 
-def alt_codes(t: Tables, mark: int = 0, hi: int | None = None, loaded: DataFrame | None = None) -> DataFrame:
+def alt_codes(t: Tables, mark: int = 0, hi: int | None = None, loaded: DataFrame | None = None,
+              shared: DataFrame | None = None) -> DataFrame:
     """Distinct alternate codes over the barcode range that are not loaded yet."""
-    hi = units_source_mark(t) if hi is None else hi
-    rows = (_unit_codes(t, mark, hi, ALT_CODE_TYPE)
+    hi = units_source_mark(t) if hi is None and shared is None else hi
+    rows = (_codes_of(t, mark, hi, ALT_CODE_TYPE, shared)
             .select("product_id", F.col("code").alias("alt_code")).distinct())
     if loaded is not None:
         rows = rows.join(loaded.select("product_id", "alt_code"), ["product_id", "alt_code"], "left_anti")
@@ -124,7 +138,7 @@ def alt_codes(t: Tables, mark: int = 0, hi: int | None = None, loaded: DataFrame
 def alt_codes_compat(t: Tables, mark: int = 0, hi: int | None = None) -> DataFrame:
     """Every matching alternate-code row above the barcode mark, repeats included."""
     hi = units_source_mark(t) if hi is None else hi
-    return _unit_codes(t, mark, hi, ALT_CODE_TYPE).select("product_id", F.col("code").alias("alt_code"))
+    return _codes_of(t, mark, hi, ALT_CODE_TYPE, None).select("product_id", F.col("code").alias("alt_code"))
 
 
 def bans_source_mark(t: Tables) -> int | None:

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from marksync.functions.dates import lookback_window, parse_window
 from marksync.plans import feeds
 from marksync.schemas import RECEIPT_COLUMNS, TARGET_SCHEMAS
+from marksync.session import shared_root
 from marksync.sources.stage import publish, publish_kept, replay_leftovers
 from marksync.sources.tables import Tables
 from marksync.sources.targets import Target, targets_under
@@ -64,6 +65,7 @@ class Marks:
     last_day: dict[str, dt.date | None] = field(default_factory=dict)
     window: dict[str, tuple[int | None, int | None]] = field(default_factory=dict)
     backfill: tuple[dt.date, dt.date] | None = None
+    shared_codes: DataFrame | None = None
 
 
 def _floor(mark) -> int:
@@ -124,9 +126,9 @@ def build_batch(name: str, t: Tables, targets: Mapping[str, Target], m: Marks) -
     if name == "products":
         return feeds.products(t, mark, hi)
     if name == "barcodes":
-        return feeds.barcodes(t, mark, hi, targets["barcodes"].read())
+        return feeds.barcodes(t, mark, hi, targets["barcodes"].read(), m.shared_codes)
     if name == "alt_codes":
-        return feeds.alt_codes(t, mark, hi, targets["alt_codes"].read())
+        return feeds.alt_codes(t, mark, hi, targets["alt_codes"].read(), m.shared_codes)
     if name == "product_bans":
         return feeds.product_bans(t, mark, hi)
     if name == "categories":
@@ -186,6 +188,9 @@ def run_all(spark: SparkSession, t: Tables, targets: Mapping[str, Target], as_of
     for name in RUN_ORDER:
         replay_leftovers(targets[name], MARK_COLUMN.get(name))
     m = read_marks(t, targets, as_of, backfill)
+    # Both code feeds read the same unit range: join it once and fix it.
+    shared_root(spark)
+    m.shared_codes = feeds.unit_codes(t, m.target["barcodes"], m.source["barcodes"]).checkpoint(eager=True)
     done = []
     for name in RUN_ORDER:
         rows = publish(build_batch(name, t, targets, m), targets[name])
