@@ -183,3 +183,15 @@ def test_compaction_keeps_rows_and_leaves_fewer_files(spark, odd):
     compact(target, writers_per_partition=2)
     assert rows_of_spark(target.read()) == before
     assert len(glob.glob(f"{target.data_path()}/*/*.parquet")) < files
+
+
+def test_marks_are_read_from_parquet_footers(spark, sf001):
+    from marksync.sources.targets import footer_statistics
+
+    before = spark.conf.get("spark.sql.sources.useV1SourceList", None)
+    with footer_statistics(spark):
+        mark = spark.read.parquet(f"{sf001}/receipt_line.parquet").agg({"trx_id": "max"})
+        assert "PushedAggregation: [MAX(trx_id)]" in _plan(mark)
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) == before
+    t = Tables(spark, sf001)
+    assert t.max_of("receipt_line", "trx_id") == t.receipt_line.agg({"trx_id": "max"}).first()[0]
