@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marksync.operators.joins import fits
 from marksync.schemas import SOURCE_SCHEMAS
-from marksync.sources.targets import footer_statistics
+from marksync.sources.targets import SPARK_ERRORS, footer_statistics
 
 SITES = ("main", "tobacco")
 CODE_LIST_MAX_ROWS = 100_000  # code tables hold a few dozen rows; far more means a wrong table
@@ -67,7 +67,7 @@ class Tables:
                 with footer_statistics(self.spark):
                     reader = self.spark.read.schema(SOURCE_SCHEMAS[name])
                     return reader.parquet(f"{self.folder}/{name}.parquet").agg(F.max(column)).first()[0]
-            except Exception:
+            except SPARK_ERRORS:
                 pass
         return self[name].agg(F.max(column)).first()[0]
 

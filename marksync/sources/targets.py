@@ -12,12 +12,17 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.sources import files
 
+# Errors a read planned for footer statistics may raise, e.g. a file without them.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 FIRST_VERSION = "v00000"
 
 
@@ -70,7 +75,7 @@ class Target:
         try:
             with footer_statistics(self.spark):
                 return self.spark.read.schema(self.schema).parquet(data).agg(F.max(column)).first()[0]
-        except Exception:
+        except SPARK_ERRORS:
             return self.read().agg(F.max(column)).first()[0]
 
     # -- writing ------------------------------------------------------------
