@@ -105,6 +105,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, bits: int = FILT
     found = written(named.mapInPandas(suspects, "doc_id long, line binary"), "line-suspects")
     firsts = (found.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("line", "first"))
+    firsts = written(firsts, "line-firsts")  # a plain table, so that Spark can split the join where a line is common
     return (found.join(firsts, "line").where("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set("line").alias("lost_lines")))
 
