@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.llm import archive, fingerprints, language, lines, mixing
+from marksync.llm import archive, benchmarks, fingerprints, language, lines, mixing
+from marksync.llm import near_duplicates as duplicates
 from marksync.llm.tables import documents
 from marksync.session import run_folder
 
@@ -42,3 +43,13 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.where(~F.col("held_out")))
     return (language.identify_languages(docs.drop("lang"), model)
             .select("doc_id", "held_out", "lang_pred", "score", "lang_share"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return duplicates.near_duplicates(documents(spark, folder))
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return benchmarks.find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
