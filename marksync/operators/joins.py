@@ -1,10 +1,11 @@
 """Join helpers: broadcast only sides whose size was checked.
 
 A lookup side is broadcast when it has at most ``max_rows`` rows and about
-``max_bytes`` of data, both measured by one aggregate over a bounded ``limit``,
-so the check itself never scans more than ``max_rows + 1`` rows.  Larger sides
-fall back to a shuffle join, where adaptive execution still turns them into
-broadcasts when their measured size is small and splits skewed partitions.
+``max_bytes`` of data, both measured by one plain aggregate, which sends one row
+per task.  Measure stored tables, not joins or aggregates: the measurement
+computes its input once more.  Larger sides fall back to a shuffle join, where
+adaptive execution still turns them into broadcasts when their measured size is
+small and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _row_bytes(df: DataFrame):
 
 
 def fits(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, max_bytes: int = LOOKUP_MAX_BYTES) -> bool:
-    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
