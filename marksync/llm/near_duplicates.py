@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
         pairs = neighbours(texts, distances)
         if sets is None:
             pairs = written(pairs, "pairs")
-            compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            # The ids grow with the documents, so they are shuffled, not broadcast, at every size.
+            compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
             sets = written(run_sets(docs.join(compared, "doc_id", "left_semi")), "run-sets")
         else:
             for side in ("a", "b"):

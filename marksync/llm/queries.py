@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.llm import archive, benchmarks, fingerprints, language, lines, mixing
+from marksync.llm import archive, benchmarks, fingerprints, language, lines, mixing, privacy, quality, scoring
 from marksync.llm import near_duplicates as duplicates
 from marksync.llm.tables import documents
 from marksync.session import run_folder
@@ -53,3 +53,31 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold."""
     return benchmarks.find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def select_by_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are probably not toxic, with their expected grade.
+
+    Grades are 0 for toxic documents, 1 for other poor ones and 2 for good ones.
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
+    graded = quality.grade_documents(docs, quality.learn_grades(docs, labels.select("doc_id", grade.alias("grade")), 3))
+    return (graded.where(F.col("reaching")[0] >= 0.5)
+            .select("doc_id", "expected_grade", F.col("reaching")[0].alias("acceptable"),
+                    F.col("reaching")[1].alias("good")))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    found = privacy.find_private_data(documents(spark, folder))
+    counts = [privacy.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in privacy.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(privacy.listing(F.col("base")), 256).alias("base_sha256"),
+                        privacy.listing(F.col("spans")).alias("spans"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return scoring.score_texts(documents(spark, folder).select("doc_id", "text", held_out.alias("held_out")))

@@ -45,18 +45,22 @@ def groups_of_texts(texts: Iterable[str | None]) -> Iterator[tuple[int, list[byt
         yield first, held
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, in order, and the index of the text it stands in."""
+def word_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in one buffer, where each word starts and ends in it, and the index of its text."""
     joined = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
     inside = _IS_WORD[joined]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
+    firsts = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    return joined, edges[::2], edges[1::2], np.searchsorted(firsts, edges[::2], side="right") - 1
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, in order, and the index of the text it stands in."""
+    joined, starts, ends, owners = word_places(texts)
     # A word's hash is a polynomial over its bytes, taken from running sums over the whole buffer.
     sums = np.zeros(len(joined) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[joined] * powers(_BASE, len(joined)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(joined))[starts])
-    firsts = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return hashes, np.searchsorted(firsts, starts, side="right") - 1
+    return mixed((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(joined))[starts]), owners
 
 
 def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
