@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.llm import language, lines, mixing
+from marksync.llm import benchmarks, language, lines, mixing, near_duplicates
 from marksync.llm.tables import documents, written
 
 #: A text of whose n-grams less than this share is typical of any one language is no prose.
@@ -30,6 +30,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
             .select(*docs.columns))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document, that with the smallest doc_id, of each group of near-duplicates."""
+    copies = near_duplicates.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark."""
+    found = benchmarks.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the documents in training order, weighted by source."""
     return mixing.mix_documents(docs)
@@ -38,6 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("language", keep_known_languages),
     ("repeated lines", drop_repeated_lines),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark items", drop_benchmark_items),
     ("source mix", mix_sources),
 ]
 

@@ -21,9 +21,10 @@ from marksync.operators.joins import sized_broadcast
 FEATURES = 1 << 18
 #: Rated documents that the model is fitted on, drawn by the hash of their ids.
 TRAINING_DOCS = 20_000
-EPOCHS, BATCH, RATE = 8, 64, 0.1
-#: Features of fewer training documents have no weight: they would tell single documents apart, not grades.
-LEAST_DOCS = 5
+EPOCHS, BATCH, RATE = 8, 64, 0.7
+#: A feature has no weight until its gradients add up to this much.  Ratings are noisy, and without
+#: it, rare words would learn single documents by heart.
+EVIDENCE = 12.0
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +55,10 @@ class GradeModel:
 
 
 def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> GradeModel:
-    """Maximum likelihood by AdaGrad over small batches."""
+    """Maximum likelihood with a penalty on the size of weights, by FTRL-Proximal over small batches."""
     weights, thresholds = np.zeros(FEATURES), np.linspace(-1.0, 1.0, n_grades - 1)
-    seen, seen_cuts = np.full(FEATURES, 1e-3), np.full(n_grades - 1, 1e-3)
+    pull, seen, seen_cuts = np.zeros(FEATURES), np.zeros(FEATURES), np.full(n_grades - 1, 1e-3)
     order = np.random.default_rng(7)
-    common = np.bincount(np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64), minlength=FEATURES) >= LEAST_DOCS
-    rows = [row[common[row]] for row in rows]
     for _ in range(EPOCHS if len(rows) else 0):
         for batch in np.array_split(order.permutation(len(rows)), -(-len(rows) // BATCH)):
             at = np.concatenate([rows[i] for i in batch])
@@ -70,8 +69,11 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> GradeModel
             upper, lower = below[np.arange(len(batch)), own + 1], below[np.arange(len(batch)), own]
             slope = np.bincount(at, (upper + lower - 1)[of], minlength=FEATURES)
             touched = np.unique(at)
-            seen[touched] += slope[touched] ** 2
-            weights[touched] += RATE * slope[touched] / np.sqrt(seen[touched])
+            up, before = slope[touched], seen[touched]
+            seen[touched] += up**2
+            pull[touched] += up + (np.sqrt(seen[touched]) - np.sqrt(before)) / RATE * weights[touched]
+            force = np.sign(pull[touched]) * np.maximum(np.abs(pull[touched]) - EVIDENCE, 0)
+            weights[touched] = force * RATE / (1 + np.sqrt(seen[touched]))
             likely = np.maximum(upper - lower, 1e-9)
             cuts = np.zeros(n_grades + 1)
             np.add.at(cuts, own + 1, upper * (1 - upper) / likely)

@@ -7,7 +7,7 @@ a context is weighed against the contexts that extend it by how well either
 explains the counts.
 
 Every training text adds to the counts, which are summed by Spark over runs of
-five bytes.  The model that is sent to the executors has at most ``MAX_RUNS`` runs
+six bytes.  The model that is sent to the executors has at most ``MAX_RUNS`` runs
 of each length; rarer ones share one context below their parent, so their counts
 stay in the model.
 """
@@ -27,7 +27,7 @@ from marksync.llm.near_duplicates import counted
 from marksync.llm.shingles import groups_of_texts, mixed, word_hashes
 from marksync.llm.tables import written
 
-DEPTH = 4
+DEPTH = 5
 MAX_RUNS = 1 << 20
 END = b"\x03"
 CACHE_BITS = 21
@@ -35,7 +35,7 @@ HALF = math.log(0.5)
 
 
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the texts and their end marks, it and the four before as one integer;
+    """For each byte of the texts and their end marks, it and the ``DEPTH`` before as one integer;
     and where each text begins.  Before a text stand line feeds."""
     lead = b"\n" * DEPTH
     joined = np.frombuffer(b"".join(lead + t + END for t in texts), np.uint8).astype(np.int64)
