@@ -8,8 +8,8 @@ explains the counts.
 
 Every training text adds to the counts, which are summed by Spark over runs of
 six bytes.  The model that is sent to the executors has at most ``MAX_RUNS`` runs
-of each length; rarer ones share one context below their parent, so their counts
-stay in the model.
+of each length; rarer contexts share one below their parent, so their counts stay
+in the model.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from marksync.llm.shingles import groups_of_texts, mixed, word_hashes
 from marksync.llm.tables import written
 
 DEPTH = 5
-MAX_RUNS = 1 << 20
+MAX_RUNS = 3 << 17
 END = b"\x03"
 CACHE_BITS = 21
 HALF = math.log(0.5)
@@ -129,6 +129,19 @@ class ContextTree:
         return np.add.reduceat(logs, starts)
 
 
+def frequent_contexts(runs: DataFrame) -> DataFrame:
+    """``runs`` (run, n) of the most frequent contexts, whole contexts only, ``MAX_RUNS`` at most."""
+    contexts = runs.groupBy(F.shiftright("run", 8).alias("context")).agg(F.sum("n").alias("said"),
+                                                                         F.count(F.lit(1)).alias("n_runs"))
+    # Contexts of 100,000 bytes and more are one entry, so that this table is short.
+    tail = (contexts.groupBy(F.least("said", F.lit(100_000)).alias("said")).agg(F.sum("n_runs").alias("n_runs"))
+            .orderBy(F.desc("said")).collect())
+    totals = np.cumsum([row["n_runs"] for row in tail])
+    fits = [row["said"] for row, total in zip(tail, totals, strict=True) if total <= MAX_RUNS]
+    kept = contexts.where(F.col("said") >= (fits[-1] if fits else 100_000)).select("context")
+    return runs.withColumn("context", F.shiftright("run", 8)).join(kept, "context", "left_semi").select("run", "n")
+
+
 def learn_bytes(docs: DataFrame) -> ContextTree:
     """Fit on every text of ``docs``; NULL counts as empty."""
 
@@ -150,11 +163,7 @@ def learn_bytes(docs: DataFrame) -> ContextTree:
     for depth in range(DEPTH, -1, -1):
         own = runs.groupBy(F.col("run").bitwiseAND((1 << (8 * (depth + 1))) - 1).alias("run")).agg(F.sum("n").alias("n"))
         if depth > 1:
-            # The least count that leaves no more than MAX_RUNS runs; there are few distinct rare counts.
-            tail = own.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-            sums = np.cumsum([row["count"] for row in tail])
-            fits = [row["n"] for row, total in zip(tail, sums, strict=True) if total <= MAX_RUNS]
-            own = own.where(F.col("n") >= (min(fits) if fits else 10_000))
+            own = frequent_contexts(own)
         table = own.toPandas().sort_values("run")
         found, n = table["run"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
         if depth == DEPTH:
