@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marksync.llm.components import connected
-from marksync.llm.shingles import groups_of_texts, mixed, shingle_hashes
+from marksync.llm.shingles import counted, groups_of_texts, mixed, shingle_hashes
 from marksync.llm.tables import written
 
 BANDS, ROWS = 25, 5
@@ -35,14 +35,6 @@ ROUNDS = ((1,), (2, 3, 4))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def counted(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct terms of each owner, sorted, with their counts."""
-    order = np.lexsort((terms, owners))
-    terms, owners = terms[order], owners[order]
-    new = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (owners[1:] != owners[:-1])])
-    return terms[new], owners[new], np.diff(np.r_[new, len(terms)])
-
-
 def signatures(texts: list[bytes]) -> np.ndarray:
     """A row of registers for each text; a text without words has only infinities."""
     registers = np.full((len(texts), REGISTERS), np.inf)

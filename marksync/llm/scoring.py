@@ -23,12 +23,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksync.llm.near_duplicates import counted
-from marksync.llm.shingles import groups_of_texts, mixed, word_hashes
+from marksync.llm.shingles import counted, groups_of_texts, mixed, word_hashes
 from marksync.llm.tables import written
 
 DEPTH = 5
-MAX_RUNS = 3 << 17
+MAX_RUNS = 3 << 16
 END = b"\x03"
 CACHE_BITS = 21
 HALF = math.log(0.5)
@@ -92,7 +91,21 @@ class ContextTree:
 
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     frequent: np.ndarray
-    cache: tuple[np.ndarray, np.ndarray] | None = field(default=None)
+    cache: tuple[np.ndarray, np.ndarray] | None = None
+    contexts: list[np.ndarray] = field(default_factory=list)  # hashes of the contexts known at each depth
+
+    def shortened(self, runs: np.ndarray) -> np.ndarray:
+        """Runs without the part of their context that the model doesn't know, so that few differ.
+
+        A cut context is marked by bytes of 0xFF, which no text has.
+        """
+        out, left = runs.copy(), np.arange(len(runs))
+        for depth in range(DEPTH, 0, -1):
+            context = (runs[left] >> 8) & ((1 << (8 * depth)) - 1)
+            known = self.contexts[depth][(mixed(context.astype(np.uint64)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)]
+            left = left[~known]
+            out[left] |= 0xFF << (8 * depth)
+        return out
 
     def log10_of(self, runs: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each run after the others."""
@@ -119,12 +132,17 @@ class ContextTree:
             held, values = np.full(1 << CACHE_BITS, -1), np.zeros(1 << CACHE_BITS, np.float32)
             held[slots], values[slots] = self.frequent, self.log10_of(self.frequent)
             self.cache = held, values
+            self.contexts = [np.zeros(1 << CACHE_BITS, bool) for _ in self.levels]
+            for depth, (keys, *_) in enumerate(self.levels):
+                known = np.unique(keys >> 8).astype(np.uint64)
+                self.contexts[depth][mixed(known) >> np.uint64(64 - CACHE_BITS)] = True
         held, values = self.cache
         runs, starts = byte_runs(texts)
         slots = mixed(runs.astype(np.uint64)) >> np.uint64(64 - CACHE_BITS)
         logs = values[slots].astype(float)
         missed = np.flatnonzero(held[slots] != runs)
-        distinct, which = np.unique(runs[missed], return_inverse=True)
+        short = self.shortened(runs[missed])
+        distinct, which = np.unique(short, return_inverse=True)
         logs[missed] = self.log10_of(distinct)[which]
         return np.add.reduceat(logs, starts)
 
@@ -204,21 +222,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "held": batch["held_out"].to_numpy()[part],
                                     "n_bytes": [len(t) + 1 for t in texts], "score": model.value.score(texts)})
 
+    def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = [word_hashes(texts)[0] for _, texts in groups_of_texts(batch["text"])]
+            found, n = np.unique(np.concatenate([*held, np.zeros(len(batch), np.uint64)]), return_counts=True)
+            yield pd.DataFrame({"word": found.view(np.int64), "n": n})
+
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, texts in groups_of_texts(batch["text"]):
                 hashes, owners = word_hashes(texts)
-                ends = np.arange(len(texts))
-                found, of, n = counted(np.r_[hashes, np.zeros(len(ends), np.uint64)], np.r_[owners, ends])
-                rows = batch.iloc[first : first + len(texts)]
-                yield pd.DataFrame({"word": found.view(np.int64), "doc_id": rows["doc_id"].to_numpy()[of],
-                                    "n": n, "learned": np.where(rows["held_out"].to_numpy()[of], 0, n)})
+                found, of, n = counted(hashes, owners)
+                ids = batch["doc_id"].to_numpy()[first : first + len(texts)]
+                yield pd.DataFrame({"word": found.view(np.int64), "doc_id": ids[of], "n": n})
+                yield pd.DataFrame({"word": 0, "doc_id": ids, "n": 1})  # the end of each text
 
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
     scores = (named.mapInPandas(score, "doc_id long, held boolean, n_bytes long, score double").groupBy("doc_id")
               .agg(F.first("held").alias("held_out"), F.sum("n_bytes").alias("n_bytes"), F.sum("score").alias("score")))
-    said = named.mapInPandas(words, "word long, doc_id long, n int, learned int")
-    counts = written(said.groupBy("word").agg(F.sum("learned").alias("c")).where("c > 0"), "word-counts")
+    said = named.mapInPandas(words, "word long, doc_id long, n int")
+    counts = written(named.where(~F.col("held_out")).select("text").mapInPandas(vocabulary, "word long, n long")
+                     .groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     seen = F.coalesce("c", F.lit(0))
     base = (said.join(counts, "word", "left").groupBy("doc_id")

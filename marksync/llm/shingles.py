@@ -72,17 +72,30 @@ def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     if not len(words):
         return words, owners
     weights = powers(0xD1342543DE82EF95, WORDS)
-    whole = len(words) - WORDS + 1
-    runs, at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    if whole > 0:
-        at = np.flatnonzero(owners[:whole] == owners[WORDS - 1 :])
-        runs = sum((words[at + k] * weights[k] for k in range(1, WORDS)), words[at])
     n_words = np.bincount(owners, minlength=len(texts))
     firsts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-    place = np.arange(len(words)) - np.repeat(firsts, n_words[n_words > 0])
-    short = np.flatnonzero(n_words[owners[firsts]] < WORDS)
-    if len(short):
-        all_words = np.add.reduceat(words * weights[np.minimum(place, WORDS - 1)], firsts)[short]
-        runs, owner = np.r_[runs, all_words], np.r_[owners[at], owners[firsts[short]]]
-        return mixed(runs), owner
-    return mixed(runs), owners[at]
+    runs = np.zeros(len(words), np.uint64)
+    is_run = np.zeros(len(words), bool)
+    whole = len(words) - WORDS + 1
+    if whole > 0:
+        is_run[:whole] = owners[:whole] == owners[WORDS - 1 :]
+        runs[:whole] = sum((words[k : k + whole] * weights[k] for k in range(1, WORDS)), words[:whole])
+    short = n_words[owners[firsts]] < WORDS
+    if short.any():
+        place = np.arange(len(words)) - np.repeat(firsts, n_words[n_words > 0])
+        is_run[firsts[short]] = True
+        runs[firsts[short]] = np.add.reduceat(words * weights[np.minimum(place, WORDS - 1)], firsts)[short]
+    return mixed(runs[is_run]), owners[is_run]
+
+
+def counted(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms of each owner, sorted, with their counts.  ``owners`` must be in order."""
+    terms = terms.copy()
+    ends = np.flatnonzero(np.r_[owners[1:] != owners[:-1], True]) + 1 if len(terms) else []
+    start = 0
+    for end in ends:
+        terms[start:end].sort()
+        start = end
+    new = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (owners[1:] != owners[:-1])]) if len(terms) else []
+    new = np.asarray(new, np.int64)
+    return terms[new], owners[new], np.diff(np.r_[new, len(terms)])
