@@ -212,6 +212,11 @@ def run_feed(name: str, t: Tables, targets: Mapping[str, Target], as_of: dt.date
     replay_leftovers(targets[name], MARK_COLUMN.get(name))
     if marks is None:
         marks = read_marks(t, targets, as_of, backfill, names=(name,))
+    if name == "barcodes":
+        # Loading barcodes raises the mark that alternate codes share, so those go first.
+        replay_leftovers(targets["alt_codes"])
+        codes = read_marks(t, targets, as_of, names=("alt_codes",))
+        publish(build_batch("alt_codes", t, targets, codes), targets["alt_codes"])
     return publish(build_batch(name, t, targets, marks), targets[name])
 
 
@@ -247,7 +252,8 @@ def backfill_in_chunks(t: Tables, site: str, start: dt.date, end: dt.date, days:
     lo = start
     while lo <= end:
         hi = min(lo + dt.timedelta(days=days - 1), end)
-        _, stage = publish_kept(feeds.backfill_receipts(t, site, lo, hi, loaded_before), target)
+        bounds = feeds.receipt_window_bounds(t, site, lo, hi)
+        _, stage = publish_kept(feeds.backfill_receipts(t, site, lo, hi, loaded_before, bounds), target)
         stages.append(stage)
         lo = hi + dt.timedelta(days=1)
     spark = t.spark

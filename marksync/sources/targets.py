@@ -3,13 +3,14 @@
 A target is a folder.  Its rows live in one version folder, ``v00000`` to start
 with.  Appends add part files to the live version.  A rewrite (deduplication)
 writes a complete new version and then publishes it by creating an empty marker
-``_versions/vNNNNN``; creating one file is atomic, so a reader that resolves the
-live version sees either the old rows or the new ones, never a mix.  Old
-versions are left in place for readers that already resolved them.
+in ``_versions`` that bears the folder's name.  Creating one file is atomic, so a
+reader sees either the old rows or the new ones, never a mix.  Old versions
+are left in place for readers that already resolved them.
 """
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -83,45 +84,42 @@ class Target:
         """Columns in the target's order and types, matched by name."""
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def _writer(self, df: DataFrame, mode: str, writers_per_partition: int = 4):
+    def _writer(self, df: DataFrame, mode: str):
         """A writer in the target's layout.
 
-        For a laid-out target the rows are first shuffled by the partition
-        columns plus a row hash, so every partition value is written by at most
-        ``writers_per_partition`` tasks (a few files per date per append instead
-        of one per task and date), and a hot date still has several writers.
+        For a laid-out target Spark rebalances the rows by the partition columns: small
+        partition values are written by one task each, and large ones are split by size.
         """
         rows = self.conform(df)
         if not self.partition_by:
             return rows.write.mode(mode)
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(writers_per_partition))
-        rows = rows.repartition(*[F.col(c) for c in self.partition_by], spread)
+        rows = rows.hint("rebalance", *[F.col(c) for c in self.partition_by])
         return rows.write.mode(mode).partitionBy(*self.partition_by)
 
     def append(self, df: DataFrame) -> None:
         self._writer(df, "append").parquet(self.data_path())
 
-    def replace(self, df: DataFrame, max_records_per_file: int | None = None,
-                writers_per_partition: int = 4) -> str:
-        """Write ``df`` as a new version and publish it atomically."""
-        current = self.live_version()
-        nxt = f"v{int(current[1:]) + 1:05d}"
-        writer = self._writer(df, "errorifexists", writers_per_partition)
+    def replace(self, df: DataFrame, max_records_per_file: int | None = None) -> str:
+        """Write ``df`` as a new version and publish it atomically.
+
+        Every attempt writes to a folder of its own, so one that was stopped is in nobody's way.
+        """
+        number = int(self.live_version().split("-")[0][1:]) + 1
+        new = f"v{number:05d}-{uuid.uuid4().hex[:12]}"
+        writer = self._writer(df, "errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(f"{self.path}/{nxt}")
-        files.touch(self.spark, f"{self.path}/_versions/{nxt}")
-        return nxt
+        writer.parquet(f"{self.path}/{new}")
+        files.touch(self.spark, f"{self.path}/_versions/{new}")
+        return new
 
 
-def compact(target: Target, writers_per_partition: int = 8, max_records_per_file: int = 5_000_000) -> str:
+def compact(target: Target, max_records_per_file: int = 5_000_000) -> str:
     """Rewrite a target's many small per-run files as few large ones, atomically.
 
-    Rows are laid out by the target's partition columns; a row hash spreads each
-    partition over ``writers_per_partition`` tasks, so one hot date never lands
-    in a single task, and files are capped at ``max_records_per_file`` rows.
+    Files are capped at ``max_records_per_file`` rows.
     """
-    return target.replace(target.read(), max_records_per_file, writers_per_partition)
+    return target.replace(target.read(), max_records_per_file)
 
 
 def targets_under(spark: SparkSession, root: str, schemas: dict[str, T.StructType],

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from marksync.operators.keys import append_new_keys
 from marksync.schemas import RECEIPT_COLUMNS, RECEIPT_LINE
-from marksync.sources.stage import publish
+from marksync.sources.stage import publish, replay_leftovers
 from marksync.sources.targets import Target
 from marksync.streaming.rollups import run_until_drained
 
+#: Landed files that one micro-batch takes, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 64
 SITE_TARGETS = {"main": "receipts", "tobacco": "tobacco_receipts"}
 
 
@@ -30,6 +32,8 @@ def _append_new_lines(targets: Mapping[str, Target]):
         batch = batch.persist()
         try:
             for site, name in SITE_TARGETS.items():
+                # A batch stopped between stage and append left its rows in the stage.
+                replay_leftovers(targets[name], "trx_id")
                 lines = batch.where(F.col("site") == site).select(*RECEIPT_COLUMNS)
                 lo, hi = lines.agg(F.min("trx_id"), F.max("trx_id")).first()
                 if lo is None:
@@ -42,11 +46,9 @@ def _append_new_lines(targets: Mapping[str, Target]):
 
 
 def stream_receipts(spark: SparkSession, landing: str, targets: Mapping[str, Target], checkpoint: str,
-                    max_files: int | None = None) -> DataFrame:
+                    max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Drain the landing folder into both site targets; return their union with the site."""
-    reader = spark.readStream.schema(RECEIPT_LINE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(RECEIPT_LINE).option("maxFilesPerTrigger", max_files)
     run_until_drained(reader.parquet(landing), _append_new_lines(targets), checkpoint)
     return loaded_receipts(targets)
 

@@ -18,6 +18,7 @@ from marksync.operators.keys import consecutive_ids
 from marksync.plans.feeds import (GRILL_MOVEMENTS, GROSS, NET, NET_BOOK, PRODUCTION_ISSUE,
                                   PRODUCTION_RECEIPT)
 from marksync.schemas import ALL_RECEIPT_COLUMNS, LINE_VALUE, RECEIPT_LINE
+from marksync.sources import files
 from marksync.sources.tables import Tables
 from marksync.sources.targets import Target
 from marksync.streaming.sinks import append_batch_once, day_instant, wall_clock_instant, window_day
@@ -27,11 +28,18 @@ RECEIPT_DELAY = "2 days"
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
-    """One source table of ``folder`` read as a stream of parquet files."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """One source table of ``folder`` read as a stream of parquet files.
+
+    A table is a folder of part files or a single file.  Spark streams folders only, so
+    a single file is picked by name from the folder it lies in.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = f"{folder}/{table}.parquet"
+    if files.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def _joined_values(t: Tables, values: DataFrame) -> DataFrame:

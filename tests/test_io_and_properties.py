@@ -180,7 +180,7 @@ def test_compaction_keeps_rows_and_leaves_fewer_files(spark, odd):
         target.append(lines.where(f"sale_date <= date'{day}'").repartition(8))
     before = rows_of_spark(target.read())
     files = len(glob.glob(f"{target.data_path()}/*/*.parquet"))
-    compact(target, writers_per_partition=2)
+    compact(target)
     assert rows_of_spark(target.read()) == before
     assert len(glob.glob(f"{target.data_path()}/*/*.parquet")) < files
 
