@@ -66,7 +66,8 @@ def test_rewrite_succeeds_after_a_stopped_one(spark):
 
 def test_large_date_is_written_by_many_tasks(spark):
     target = sync.default_targets(spark, run_folder(spark, "test-large-date"))["receipts"]
-    rows = spark.createDataFrame([_line(i, D("10.00")) for i in range(8000)], RECEIPT_LINE).repartition(16)
+    part = spark.createDataFrame([_line(i, D("10.00")) for i in range(4000)], RECEIPT_LINE)
+    rows = part.union(part).union(part)  # a split is made of whole outputs of the tasks before it
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
     try:
