@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import catchup, feeds, master, receipts, staging, stock, sync
+from marksync.plans import catchup, feeds, master, planning, receipts, staging, stock, sync
 from marksync.schemas import MOVEMENT_DAILY, PRODUCTION_DAILY, STORE_SALES_DAILY
 from marksync.session import run_folder
 from marksync.sources.tables import Tables
@@ -228,6 +228,20 @@ def sample_receipts_for_audit(spark: SparkSession, folder: str) -> DataFrame:
     return receipts.sample_receipts_for_audit(_tables(spark, folder))
 
 
+# -- monthly and planning reports --------------------------------------------------
+
+def category_tree_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.category_tree_sales(_tables(spark, folder))
+
+
+def product_flow_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.product_flow_monthly(_tables(spark, folder))
+
+
+def upload_delay_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.upload_delay_by_store(_tables(spark, folder))
+
+
 # -- stock and master-data reports ------------------------------------------------
 
 def movement_daily_all_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -383,21 +383,15 @@ FROM u WHERE upload_day > sale_date
 
 # -- approximate and sampled reports ---------------------------------------------
 
-def approx_distinct_cards_daily(t: Tables, rsd: float | None = None) -> DataFrame:
-    """Distinct normalised cards per site and day.
-
-    By default the count is exact: distinct (site, day, card) triples are a
-    partial aggregate, bounded by the cards active per day, then counted per
-    day.  Spark's HyperLogLog++ has no sparse mode, so at a few dozen cards a
-    single register collision already errs by more than 5%; pass ``rsd`` to use
-    it anyway where days carry millions of cards and memory per group matters.
+def approx_distinct_cards_daily(t: Tables, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct normalised cards per site and day, 0 where no card was used.
+
+    A sketch of 2^``sketch_bits`` registers is combined before the shuffle, so a day costs
+    the same however many cards it has.  Small days are counted almost exactly.
     """
     cards = t.receipt_line.select("site", "sale_date", normalise_card(F.col("loyalty_id")).alias("card"))
-    if rsd is not None:
-        return cards.groupBy("site", "sale_date").agg(
-            F.approx_count_distinct("card", rsd).cast("double").alias("cards"))
-    per_card = cards.distinct()
-    return per_card.groupBy("site", "sale_date").agg(F.count("card").cast("double").alias("cards"))
+    sketch = F.hll_sketch_agg("card", F.lit(sketch_bits))
+    return cards.groupBy("site", "sale_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("cards"))
 
 
 def approx_basket_value_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
@@ -418,8 +412,8 @@ def approx_top_items(t: Tables, min_share: float = 0.01) -> DataFrame:
     shares are exact and meet any approximation bound.
     """
     per_item = t.receipt_line.groupBy("site", "item_code").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("site"))
-    return (per_item.select("site", "item_code", share.alias("est_share"))
+    per_site = F.broadcast(per_item.groupBy("site").agg(F.sum("n").alias("total")))  # one row per site
+    return (per_item.join(per_site, "site").select("site", "item_code", (F.col("n") / F.col("total")).alias("est_share"))
             .where(F.col("est_share") >= min_share))
 
 

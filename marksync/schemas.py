@@ -119,6 +119,17 @@ LINE_VALUE = _struct(
     ("value", MONEY),
 )
 
+CATEGORY_PARENT = _struct(
+    ("category_id", T.LongType()),
+    ("parent_id", T.LongType()),
+)
+
+RECEIPT_UPLOAD = _struct(
+    ("trx_id", T.LongType()),
+    ("site", T.StringType()),
+    ("uploaded_at", T.TimestampNTZType()),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "code_list": CODE_LIST,
     "product": PRODUCT,
@@ -132,6 +143,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "stock_doc": STOCK_DOC,
     "stock_line": STOCK_LINE,
     "line_value": LINE_VALUE,
+    "category_parent": CATEGORY_PARENT,
+    "receipt_upload": RECEIPT_UPLOAD,
 }
 
 # Reporting targets, columns in load order.

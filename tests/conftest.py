@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("code_list", "product", "product_attr", "product_unit", "product_code", "product_ban",
-          "category", "category_product", "receipt_line", "stock_doc", "stock_line", "line_value")
+          "category", "category_product", "receipt_line", "stock_doc", "stock_line", "line_value",
+          "category_parent", "receipt_upload")
 
 
 def data_folder(name: str) -> str:

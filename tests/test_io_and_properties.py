@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import duckdb
+import pytest
 
 from marksync import jobs
 from marksync.plans import feeds, receipts, staging
@@ -72,21 +73,23 @@ def test_sample_is_deterministic_and_sized(spark, odd):
     assert rows_of_spark(receipts.sample_receipts_for_audit(t, k=3, seed=8)) != rows_of_spark(a)
 
 
-def test_distinct_cards_within_five_percent(spark, odd):
-    est = {(r.site, r.sale_date): r.cards for r in jobs.approx_distinct_cards_daily(spark, odd).collect()}
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_distinct_cards_within_five_percent(spark, request, data):
+    folder = request.getfixturevalue(data)
+    est = {(r.site, r.sale_date): r.cards for r in jobs.approx_distinct_cards_daily(spark, folder).collect()}
     exact = duckdb.sql(
         f"SELECT site, sale_date, count(DISTINCT NULLIF(upper(trim(loyalty_id, ' ' || chr(9) || chr(10) || "
-        f"chr(13) || chr(11) || chr(12))), '')) FROM '{odd}/receipt_line.parquet' GROUP BY 1, 2").fetchall()
+        f"chr(13) || chr(11) || chr(12))), '')) FROM '{folder}/receipt_line.parquet' GROUP BY 1, 2").fetchall()
     assert len(exact) == len(est)
     for site, day, n in exact:
         assert abs(est[(site, day)] - n) <= 0.05 * n
 
 
-def test_hyperloglog_option_stays_close(spark, odd):
-    t = Tables(spark, odd)
-    exact = {(r.site, r.sale_date): r.cards for r in receipts.approx_distinct_cards_daily(t).collect()}
-    for r in receipts.approx_distinct_cards_daily(t, rsd=0.01).collect():
-        assert abs(r.cards - exact[(r.site, r.sale_date)]) <= max(0.05 * exact[(r.site, r.sale_date)], 2)
+def test_days_without_cards_count_none(spark):
+    lines = spark.createDataFrame([("main", "2026-10-01", None), ("main", "2026-10-01", " ")],
+                                  "site string, sale_date string, loyalty_id string")
+    found = receipts.approx_distinct_cards_daily(Tables(spark, frames={"receipt_line": lines})).collect()
+    assert [r.cards for r in found] == [0.0]
 
 
 def test_basket_quantiles_rank_within_one_percent(spark, odd):

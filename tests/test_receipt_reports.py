@@ -3,7 +3,7 @@
 import pytest
 
 from marksync import jobs
-from marksync.plans import receipts
+from marksync.plans import planning, receipts
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -23,6 +23,9 @@ CASES = [
     (jobs.duplicate_receipt_lines, receipts.DUPLICATE_RECEIPT_LINES_SQL),
     (jobs.missing_store_days, receipts.MISSING_STORE_DAYS_SQL),
     (jobs.late_receipt_lines, receipts.LATE_RECEIPT_LINES_SQL),
+    (jobs.category_tree_sales, planning.CATEGORY_TREE_SALES_SQL),
+    (jobs.product_flow_monthly, planning.PRODUCT_FLOW_MONTHLY_SQL),
+    (jobs.upload_delay_by_store, planning.UPLOAD_DELAY_BY_STORE_SQL),
 ]
 
 
@@ -46,3 +49,10 @@ def test_reports_over_a_deduplicated_table_skip_the_dedupe(spark, odd):
         plan = report(clean)._jdf.queryExecution().executedPlan().toString()
         assert rows_of_spark(report(clean)) == rows_of_spark(report(t))
         assert plan.count("Exchange") < report(t)._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_categories_above_climb_links_that_form_a_loop(spark):
+    starts = spark.createDataFrame([(1,), (1,), (5,), (None,)], "category_id long")
+    parents = spark.createDataFrame([(1, 2), (2, 3), (3, 2), (5, 9)], "category_id long, parent_id long")
+    above = planning.categories_above(starts, parents).collect()
+    assert sorted(map(tuple, above)) == [(1, 1), (1, 2), (1, 3), (5, 5), (5, 9)]
