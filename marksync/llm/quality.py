@@ -86,9 +86,9 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> GradeModel
 def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, n_docs: int = TRAINING_DOCS) -> GradeModel:
     """Fit on at most ``n_docs`` of the ``ratings`` (doc_id, grade from 0 to ``n_grades`` - 1).
 
-    Ratings without a grade or a document are passed over.
+    Ratings without a grade or a document are passed over; of several for one document the lowest counts.
     """
-    drawn = (ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").dropDuplicates(["doc_id"])
+    drawn = (ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.min("grade").alias("grade"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_docs).select(F.col("doc_id").alias("rated"), "grade"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
