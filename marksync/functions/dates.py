@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 LOOKBACK_DAYS = 5  # the receipt window is as_of minus five days through as_of
 DOTTED_FORMAT = "yyyy.MM.dd"  # how run dates are written, e.g. 2024.01.05
 DOTTED_PARSE = "yyyy.M.d"  # accepts both padded and unpadded months and days
+DOTTED_SHAPE = r"\A[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}\z"
 
 
 def as_date(value: dt.date | str | None) -> dt.date | None:
@@ -55,7 +56,7 @@ def format_dotted(day: Column) -> Column:
 
 def parse_dotted(text: Column) -> Column:
     """Dotted date text to DATE; NULL when the text is not a real date."""
-    return F.try_to_date(text, DOTTED_PARSE)
+    return F.when(text.rlike(DOTTED_SHAPE), F.try_to_date(text, DOTTED_PARSE))
 
 
 def validate_windows(requests: DataFrame, start_col: str = "start_text", end_col: str = "end_text") -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import catchup, feeds, master, planning, receipts, staging, stock, sync
+from marksync.plans import catchup, feeds, master, planning, receipts, repairs, staging, stock, sync
 from marksync.schemas import MOVEMENT_DAILY, PRODUCTION_DAILY, STORE_SALES_DAILY
 from marksync.session import run_folder
 from marksync.sources.tables import Tables
@@ -146,6 +146,12 @@ def receipts_missed_by_daily_runs(spark: SparkSession, folder: str) -> DataFrame
                                                  dt.date(2027, 1, 1))
 
 
+def run_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what the table of backfill requests asks for into empty targets."""
+    targets = sync.default_targets(spark, run_folder(spark, "backfill-requests"))
+    return repairs.run_backfill_requests(_tables(spark, folder), targets)
+
+
 # -- receipt reports --------------------------------------------------------------
 
 def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +244,10 @@ def product_flow_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return planning.product_flow_monthly(_tables(spark, folder))
 
 
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.items_bought_together(_tables(spark, folder))
+
+
 def upload_delay_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return planning.upload_delay_by_store(_tables(spark, folder))
 

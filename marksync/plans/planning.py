@@ -1,4 +1,4 @@
-"""Monthly and planning reports: category tree, product flow and upload delays.
+"""Monthly and planning reports: category tree, product flow, upload delays and items bought together.
 
 Receipt lines are reduced to one row per month and item (or to the few columns a
 report needs) before they meet other tables.
@@ -146,3 +146,48 @@ SELECT *, CAST(sum(lines) OVER (PARTITION BY site, store_code ORDER BY delay_day
           / sum(lines) OVER (PARTITION BY site, store_code) AS share_by_then
 FROM delays
 """
+
+
+BASKET = ("site", "store_code", "till", "sale_date", "seq_no")
+
+
+def items_bought_together(t: Tables, min_share: float = 0.001) -> DataFrame:
+    """Pairs of items found on the same receipt more often than chance, for shelf placement.
+
+    A pair must be in at least ``min_share`` of its site's receipts, so both of its items are
+    too.  Rarer items are left out before pairs are built, which bounds the pairs of a receipt.
+    """
+    said = (t.receipt_line.select(*BASKET, F.regexp_replace("item_code", " +$", "").alias("item"))
+            .dropna().distinct())
+    totals = said.select(*BASKET).distinct().groupBy("site").agg(F.count(F.lit(1)).alias("total"))
+    frequent = (said.groupBy("site", "item").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(totals), "site")
+                .where(F.col("n") / F.col("total") >= min_share)).checkpoint()
+    held = said.join(frequent.select("site", "item"), ["site", "item"], "left_semi")
+    pairs = (held.withColumnRenamed("item", "item_a").join(held.withColumnRenamed("item", "item_b"), list(BASKET))
+             .where("item_a < item_b").groupBy("site", "item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")))
+    a = frequent.select("site", F.col("item").alias("item_a"), F.col("n").alias("n_a"), "total")
+    b = frequent.select("site", F.col("item").alias("item_b"), F.col("n").alias("n_b"))
+    both, n_a, n_b = (F.col(c).cast("double") for c in ("baskets", "n_a", "n_b"))
+    return (pairs.join(a, ["site", "item_a"]).join(b, ["site", "item_b"])
+            .select("site", "item_a", "item_b", "baskets", (both / n_a).alias("share_a"), (both / n_b).alias("share_b"),
+                    (both * F.col("total") / (n_a * n_b)).alias("lift"), (both / F.col("total")).alias("share"))
+            .where((F.col("share") >= min_share) & (F.col("lift") > 1)).drop("share"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH said AS (
+  SELECT DISTINCT site, store_code, till, sale_date, seq_no, rtrim(item_code, ' ') AS item FROM receipt_line
+  WHERE site IS NOT NULL AND store_code IS NOT NULL AND till IS NOT NULL AND sale_date IS NOT NULL
+    AND seq_no IS NOT NULL AND item_code IS NOT NULL),
+totals AS (SELECT site, count(*) AS total
+           FROM (SELECT DISTINCT site, store_code, till, sale_date, seq_no FROM said) GROUP BY site),
+items AS (SELECT site, item, count(*) AS n FROM said GROUP BY 1, 2),
+pairs AS (
+  SELECT a.site, a.item AS item_a, b.item AS item_b, count(*) AS baskets
+  FROM said a JOIN said b USING (site, store_code, till, sale_date, seq_no) WHERE a.item < b.item GROUP BY 1, 2, 3)
+SELECT p.site, p.item_a, p.item_b, p.baskets, p.baskets / a.n AS share_a, p.baskets / b.n AS share_b,
+       CAST(p.baskets * t.total AS DOUBLE) / (a.n * b.n) AS lift
+FROM pairs p JOIN totals t ON t.site = p.site JOIN items a ON a.site = p.site AND a.item = p.item_a
+JOIN items b ON b.site = p.site AND b.item = p.item_b
+WHERE p.baskets / t.total >= 0.001 AND p.baskets * t.total > a.n * b.n
+"""

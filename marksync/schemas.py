@@ -130,6 +130,14 @@ RECEIPT_UPLOAD = _struct(
     ("uploaded_at", T.TimestampNTZType()),
 )
 
+BACKFILL_REQUEST = _struct(
+    ("id", T.LongType()),
+    ("site", T.StringType()),
+    ("start_text", T.StringType()),
+    ("end_text", T.StringType()),
+    ("requested_at", T.TimestampNTZType()),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "code_list": CODE_LIST,
     "product": PRODUCT,
@@ -145,6 +153,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "line_value": LINE_VALUE,
     "category_parent": CATEGORY_PARENT,
     "receipt_upload": RECEIPT_UPLOAD,
+    "backfill_request": BACKFILL_REQUEST,
 }
 
 # Reporting targets, columns in load order.

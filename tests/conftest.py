@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ("code_list", "product", "product_attr", "product_unit", "product_code", "product_ban",
           "category", "category_product", "receipt_line", "stock_doc", "stock_line", "line_value",
-          "category_parent", "receipt_upload")
+          "category_parent", "receipt_upload", "backfill_request")
 
 
 def data_folder(name: str) -> str:
