@@ -1,4 +1,4 @@
-"""Jobs that bring targets back in line: requested backfills, gaps and stale master data.
+"""Jobs that bring targets back in line: requested backfills, gaps, stale master data and late documents.
 
 The daily feeds only ever add rows above their marks.  These jobs load what the
 feeds missed and correct what changed since.  Each leaves a target on which a second
@@ -7,14 +7,18 @@ run finds nothing to do.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+import operator
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.functions.dates import format_dotted, validate_windows
 from marksync.operators.joins import sized_broadcast
+from marksync.operators.keys import consecutive_ids
 from marksync.plans import feeds
 from marksync.plans.sync import MARK_COLUMN, SITE_OF
 from marksync.schemas import RECEIPT_COLUMNS
@@ -185,3 +189,49 @@ def refresh_master_targets(t: Tables, targets: Mapping[str, Target]) -> DataFram
             target.replace(full)
         done.append((name, kept, removed, added))
     return t.spark.createDataFrame(done, REFRESH_SCHEMA)
+
+
+# -- daily rollups ---------------------------------------------------------------
+
+ROLLUP_KEYS = {"movement_daily": ["day", "store_code", "movement_code"], "production_daily": ["day"]}
+RESTATED = {"movement_daily": feeds.movement_daily, "production_daily": feeds.production_daily}
+
+
+def restate_rollup(name: str, t: Tables, target: Target, as_of: dt.date) -> DataFrame:
+    """Correct one rollup target from all documents before ``as_of``; return every corrected value.
+
+    Rows that stay keep their id and new rows get ids above the highest.  The target is
+    replaced at once, and only if it differs.
+    """
+    shared_root(t.spark)
+    replay_leftovers(target, MARK_COLUMN[name])
+    keys = ROLLUP_KEYS[name]
+    measures = [c for c in target.schema.fieldNames() if c not in ("id", *keys)]
+    old = target.read().select(F.struct("*").alias("old"))
+    new = target.conform(RESTATED[name](t, as_of, None)).select(F.struct("*").alias("new"))
+    same = functools.reduce(operator.and_, (F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys))
+    both = old.join(new, same, "full").checkpoint()  # one row for each row of the rollup
+    differs = functools.reduce(operator.or_, (~F.col(f"old.{m}").eqNullSafe(F.col(f"new.{m}")) for m in measures))
+    changed = both.where(F.col("old").isNull() | F.col("new").isNull() | differs)
+    if not changed.isEmpty():
+        kept = both.where("old IS NOT NULL AND new IS NOT NULL").select(F.col("old.id").alias("id"), "new")
+        added = consecutive_ids(both.where("old IS NULL").select("new.*").drop("id"), "id", "day", keys[1:],
+                                target.max_of("id") or 0)
+        target.replace(kept.select("id", *[F.col(f"new.{c}") for c in [*keys, *measures]]).unionByName(added))
+    value = T.DecimalType(28, 3)
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"old.{m}").cast(value).alias("old_value"),
+                               F.col(f"new.{m}").cast(value).alias("new_value")) for m in measures])
+
+    def key(column: str) -> Column:
+        if column not in keys:
+            return F.lit(None).cast("string").alias(column)
+        return F.coalesce(F.col(f"new.{column}"), F.col(f"old.{column}")).alias(column)
+
+    return (changed.select(F.lit(name).alias("rollup"), *[key(c) for c in ROLLUP_KEYS["movement_daily"]], F.inline(pairs))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def restate_late_days(t: Tables, targets: Mapping[str, Target], as_of: dt.date) -> DataFrame:
+    """Correct both rollup targets for documents that arrived after their day was loaded."""
+    first, second = (restate_rollup(name, t, targets[name], as_of) for name in ROLLUP_KEYS)
+    return first.unionByName(second)

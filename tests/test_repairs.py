@@ -75,3 +75,28 @@ def test_pairs_by_hand(spark):
     found = planning.items_bought_together(_tables(spark, lines)).collect()
     assert [(r.item_a, r.item_b, r.baskets, round(r.share_a, 3), r.share_b, round(r.lift, 3)) for r in found] == [
         ("a", "b", 2, 0.667, 1.0, 1.333)]
+
+
+def test_restating_corrects_late_days_once(spark, odd):
+    tables, as_of = Tables(spark, odd), dt.date(2027, 1, 1)
+    # As if every fifth document had arrived after its day was loaded.
+    early = tables.replace(stock_doc=tables.stock_doc.where("id div 100 % 5 <> 0"))
+    targets = sync.default_targets(spark, run_folder(spark, "test-restate"))
+    for name, rollup in repairs.RESTATED.items():
+        targets[name].append(rollup(early, as_of, None))
+    for name, keys in repairs.ROLLUP_KEYS.items():
+        def by_key(df):
+            return {tuple(r[k] for k in keys): r.asDict() for r in df.collect()}
+
+        old, right = by_key(targets[name].read()), by_key(repairs.RESTATED[name](tables, as_of, None))
+        found = repairs.restate_rollup(name, tables, targets[name], as_of).collect()
+        measures = [c for c in targets[name].schema.fieldNames() if c not in ("id", *keys)]
+        expected = {(*k, m): (old.get(k, {}).get(m), right.get(k, {}).get(m)) for k in old | right for m in measures}
+        assert {(*(r[k] for k in keys), r.measure): (r.old_value, r.new_value) for r in found} == {
+            k: v for k, v in expected.items() if v[0] != v[1]} != {}
+        new = by_key(targets[name].read())
+        assert {k: [r[m] for m in measures] for k, r in new.items()} == {k: [r[m] for m in measures]
+                                                                         for k, r in right.items()}
+        assert all(new[k]["id"] == r["id"] for k, r in old.items() if k in new)
+        assert len({r["id"] for r in new.values()}) == len(new)
+        assert repairs.restate_rollup(name, tables, targets[name], as_of).count() == 0
