@@ -9,7 +9,8 @@ weighted Jaccard similarity.
 
 Texts that agree on a band of registers become neighbours in a sorted order, and
 neighbours are linked if the overlap of their runs, counted with repeats, is high
-enough.  A text has a bounded number of neighbours, however large its group.
+enough.  That joins most groups with few comparisons.  Where texts that agree on a
+band are still in separate classes, all of them are then compared with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ LEAST_SIMILARITY = 0.8
 #: Distances in the sorted order at which texts are compared, in rounds; later rounds
 #: skip texts that are linked already.
 ROUNDS = ((1,), (2, 3, 4))
+#: Texts compared all with all are cut into parts of about this many bytes, and any two
+#: parts are compared in one place.  Each text counts for at least ``TEXT_BYTES``.
+PART_BYTES, TEXT_BYTES = 1 << 20, 1 << 11
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +87,7 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
 
 
 def signed_texts(docs: DataFrame) -> DataFrame:
-    """For each row: doc_id, a digest of its words, and its band keys."""
+    """For each row: doc_id, a digest of its words, its size in bytes, and its band keys."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -91,17 +95,20 @@ def signed_texts(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].to_numpy()[first : first + len(held)],
                     "words": [hashlib.blake2b(b" ".join(t.split()), digest_size=16).digest() for t in held],
+                    "size": [len(t) for t in held],
                     "bands": list(band_keys(signatures(held)))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sign, "doc_id long, words binary, bands array<long>")
+        sign, "doc_id long, words binary, size long, bands array<long>")
 
 
 def neighbours(texts: DataFrame, distances: tuple[int, ...]) -> DataFrame:
-    """Pairs (a < b) of texts (id, bands) that share a band and stand close in its order.
+    """Pairs (a <= b) of texts (id, bands) that share a band and stand close in its order.
 
     Texts with equal bands are ordered by the two bands that follow, which brings the most
-    alike together.  Sorting by range spreads a large group over several tasks.
+    alike together.  Sorting by range spreads a large group over several tasks.  The first
+    and last text of a task may share a band only with texts of the next one; they are
+    paired with themselves, so every text that shares a band is in some pair.
     """
     following = [F.get("bands", (F.col("band") + k) % BANDS).alias(f"then{k}") for k in (1, 2)]
     rows = texts.select("id", "bands", F.posexplode("bands").alias("band", "key")).select("id", "band", "key", *following)
@@ -117,10 +124,14 @@ def neighbours(texts: DataFrame, distances: tuple[int, ...]) -> DataFrame:
                 at = np.arange(max(d, new), len(rows))
                 at = at[(keys[at] == keys[at - d]) & (bands[at] == bands[at - d])]
                 yield pd.DataFrame({"a": np.minimum(ids[at], ids[at - d]), "b": np.maximum(ids[at], ids[at - d])})
+            if held is None:
+                yield pd.DataFrame({"a": ids[:1], "b": ids[:1]})
             held = rows.tail(max(distances))
+        if held is not None:
+            yield pd.DataFrame({"a": held["id"].tail(1), "b": held["id"].tail(1)})
 
     return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInPandas(link, "a long, b long").where("a < b").distinct())
+            .mapInPandas(link, "a long, b long").distinct())
 
 
 def run_sets(docs: DataFrame) -> DataFrame:
@@ -140,6 +151,87 @@ def run_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(pack, "id long, runs binary").dropDuplicates(["id"])
 
 
+def common_runs(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The number of runs that each set of ``left`` has in common with each of ``right``."""
+    common = np.zeros((len(left), len(right)), np.float32)
+    terms = [np.concatenate(side) for side in (left, right)]
+    owners = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (left, right)]
+    shared = np.intersect1d(*terms)
+    if not len(shared):
+        return common
+    places = []
+    for side in (0, 1):
+        at = np.minimum(np.searchsorted(shared, terms[side]), len(shared) - 1)
+        held = shared[at] == terms[side]
+        at, of = at[held], owners[side][held]
+        order = np.argsort(at, kind="stable")
+        places.append((at[order], of[order]))
+    step = 4096
+    for start in range(0, len(shared), step):
+        width = min(step, len(shared) - start)
+        tables = []
+        for (at, of), n in zip(places, common.shape, strict=True):
+            part = slice(*np.searchsorted(at, (start, start + width)))
+            tables.append(np.zeros((n, width), np.float32))
+            tables[-1][of[part], at[part] - start] = 1
+        common += tables[0] @ tables[1].T
+    return common
+
+
+def links_between_classes(texts: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) of all texts that share a band and are alike, where a band joins several classes.
+
+    ``texts`` has id, size and bands, ``roots`` the class (root) of linked ids, ``sets`` the
+    runs of every text that shares a band.  A large group is cut into parts, and each two
+    parts are compared in a task of their own.
+    """
+    known = texts.join(roots.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left")
+    members = known.select("id", F.greatest("size", F.lit(TEXT_BYTES)).alias("size"), F.coalesce("root", "id").alias("root"),
+                           F.posexplode("bands").alias("band", "key"))
+    # Bands with the same members are compared once.
+    groups = (members.groupBy("band", "key")
+              .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
+                   F.bit_xor(F.xxhash64("id")).alias("held"), F.ceil(F.sum("size") / PART_BYTES).cast("int").alias("parts"))
+              .where("low < high").groupBy("n", "held")
+              .agg(F.min(F.struct("band", "key", "parts")).alias("g")).select("g.*"))
+    own = F.pmod(F.xxhash64("id", "band"), "parts").cast("int")
+    placed = (members.join(groups, ["band", "key"])
+              .select("id", "root", "band", "key", own.alias("own"),
+                      F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+              .select("id", "root", (F.col("own") > F.col("other")).alias("is_right"),
+                      F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, roots, is_right = (rows[c].to_numpy() for c in ("id", "root", "is_right"))
+        runs = [np.frombuffer(x, np.uint32) for x in rows["runs"]]
+        sizes = np.array([len(x) for x in runs])
+        left = np.flatnonzero(~is_right)
+        right = np.flatnonzero(is_right) if is_right.any() else left
+        if not len(left):
+            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+        both = common_runs([runs[i] for i in left], [runs[i] for i in right]).astype(float)
+        alike = both / np.maximum(1, sizes[left][:, None] + sizes[right] - both) >= least
+        a, b = np.nonzero(alike & (roots[left][:, None] != roots[right]))
+        a, b = ids[left[a]], ids[right[b]]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            blocks = batch["block"].to_numpy()
+            for part in np.split(np.arange(len(blocks)), np.flatnonzero(blocks[1:] != blocks[:-1]) + 1):
+                if held and len(part) and held[-1]["block"].iloc[0] != blocks[part[0]]:
+                    yield compare(pd.concat(held) if len(held) > 1 else held[0])
+                    held = []
+                if len(part):
+                    held.append(batch.iloc[part[0] : part[-1] + 1])
+        if held:
+            yield compare(pd.concat(held))
+
+    return (placed.join(sets, "id").repartition("block").sortWithinPartitions("block")
+            .mapInPandas(link, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The class of each document of ``docs`` (doc_id, text): doc_id, class_id.
 
@@ -160,7 +252,8 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
 
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = written(signed_texts(docs), "signatures")
-    texts = written(signed.groupBy("words").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
+    texts = written(signed.groupBy("words").agg(F.min("doc_id").alias("id"), F.max("size").alias("size"),
+                                                 F.first("bands").alias("bands")), "texts")
     sets, links, roots = None, None, None
     for distances in ROUNDS:
         pairs = neighbours(texts, distances)
@@ -180,6 +273,9 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
         found = written(found, "near-links")
         links = found if links is None else links.union(found)
         roots = connected(links)
+    found = written(links_between_classes(texts, roots, sets, least), "near-links")
+    if not found.isEmpty():
+        roots = connected(links.union(found))
     classes = texts.join(roots.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select(
         "words", F.coalesce("root", "id").alias("class_id"))
     return signed.select("doc_id", "words").join(written(classes, "classes"), "words").select("doc_id", "class_id")

@@ -93,6 +93,20 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_copies_alike_only_through_their_original(spark):
+    # Copies of one made-up text, each changed in places of its own.
+    base = [f"w{i}" for i in range(200)]
+    draw = random.Random(7)
+    texts = [" ".join(base)]
+    for copy in range(2_000):
+        words = list(base)
+        for at in draw.sample(range(2, 198, 5), 4):
+            words[at] = f"new{copy}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = "a# b# c# d# e# " * 30 + "f# g# h# i# j# k# l# m# n# o#", "a# b# c# d# e# " * 20 + "f# g# h# i# j# k# l# m#"
     bags = [Counter(zip(*[t.split()[k:] for k in range(5)], strict=False)) for t in (a, b)]
