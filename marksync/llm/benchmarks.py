@@ -2,6 +2,7 @@
 
 Numbers, names and units become typed placeholders, which leaves the template of
 a text.  Runs of five template words are looked up among those of the benchmark.
+As case tells names apart, runs of the text in lower case are looked up as well.
 A document holds an item when it has most of the item's runs in place and its
 placeholders are filled consistently: wherever the item repeats a value, the
 document repeats the value that stands for it.
@@ -32,36 +33,46 @@ def template(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"[0-9]++(?:[.,][0-9]++)*+", "<number>"))
 
 
-def template_runs(rows: DataFrame, key: str) -> DataFrame:
-    """Every run of five template words of ``text``: key, place, run (a hash), and the hashed
-    text of its first and last word."""
+def split_templates(rows: DataFrame, key: str) -> DataFrame:
+    """The words of ``text``: key, said (as they stand), typed (its template) and plain (the
+    template of the text in lower case, which has no names)."""
     text = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
-    words = rows.select(key, F.split(text, " ").alias("said"), F.split(template(text), " ").alias("words"))
+    return rows.select(key, F.split(text, " ").alias("said"), F.split(template(text), " ").alias("typed"),
+                       F.split(template(F.lower(text)), " ").alias("plain"))
 
-    def run(at: Column) -> Column:
-        return F.struct(F.xxhash64(*[F.get("words", at + k) for k in range(WORDS)]).alias("run"),
-                        F.xxhash64(F.get("said", at)).alias("first"),
-                        F.xxhash64(F.get("said", at + (WORDS - 1))).alias("last"))
 
-    starts = F.sequence(F.lit(0), F.size("words") - WORDS)
-    runs = words.where(F.size("words") >= WORDS).select(key, F.posexplode(F.transform(starts, run)).alias("place", "r"))
-    return runs.select(key, "place", "r.run", "r.first", "r.last")
+def template_runs(words: DataFrame) -> DataFrame:
+    """Every run of five words of both templates: the columns of ``words``, place, run (a hash),
+    is_plain, and the hashed text of its first and last word, whatever its case.
+
+    Typed runs are found under other names, plain ones also in capitals or in lower case.
+    Where a run has no name, both are the same and come once.
+    """
+    def run(kind: str) -> Column:
+        return F.xxhash64(*[F.get(kind, F.col("place") + k) for k in range(WORDS)])
+
+    def value(at: Column) -> Column:
+        return F.xxhash64(F.lower(F.get("said", at)))
+
+    places = words.where(F.size("said") >= WORDS).select(
+        "*", F.explode(F.sequence(F.lit(0), F.size("said") - WORDS)).alias("place"))
+    typed, plain = (F.struct(F.col(kind).alias("run"), F.lit(kind == "plain_run").alias("is_plain"))
+                    for kind in ("typed_run", "plain_run"))
+    runs = (places.select("*", run("typed").alias("typed_run"), run("plain").alias("plain_run"))
+            .select(*places.columns, F.inline(F.when(F.col("typed_run") == F.col("plain_run"), F.array(typed))
+                                              .otherwise(F.array(typed, plain)))))
+    return runs.select("*", value(F.col("place")).alias("first"), value(F.col("place") + (WORDS - 1)).alias("last"))
 
 
 def item_runs(benchmark: DataFrame) -> DataFrame:
     """Runs of the benchmark with their item's number of runs, and which end words are placeholders."""
-    runs = template_runs(benchmark, "item_id")
-    text = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
-    words = benchmark.select(F.col("item_id").alias("of"), F.split(template(text), " ").alias("words"))
-
     def is_slot(at: Column) -> Column:
-        return F.get("words", at).rlike("<(unit|name|number)>")
+        return F.when(F.col("is_plain"), F.get("plain", at)).otherwise(F.get("typed", at)).rlike("<(unit|name|number)>")
 
-    return (runs.join(words, F.col("item_id") == F.col("of"))
-            .select("item_id", F.col("place").alias("item_place"), "run",
-                    (F.size("words") - WORDS + 1).alias("n_runs"),
-                    F.when(is_slot(F.col("place")), F.col("first")).alias("item_first"),
-                    F.when(is_slot(F.col("place") + (WORDS - 1)), F.col("last")).alias("item_last")))
+    return template_runs(split_templates(benchmark, "item_id")).select(
+        "item_id", F.col("place").alias("item_place"), "run", (F.size("said") - WORDS + 1).alias("n_runs"),
+        F.when(is_slot(F.col("place")), F.col("first")).alias("item_first"),
+        F.when(is_slot(F.col("place") + (WORDS - 1)), F.col("last")).alias("item_last"))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
@@ -69,11 +80,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``coverage`` is the
     share of the item's runs found, at least ``least``; ``is_exact`` tells that all
-    placeholders hold the item's own values.  Texts under five words and NULLs hold
+    placeholders hold the item's own values, whatever their case.  Texts under five words and NULLs hold
     nothing and are not searched for; repeated rows count once.
     """
     items = written(item_runs(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id"])), "benchmark-runs")
-    hits = template_runs(docs.where("doc_id IS NOT NULL"), "doc_id").join(sized_broadcast(items), "run")
+    runs = template_runs(split_templates(docs.where("doc_id IS NOT NULL"), "doc_id"))
+    hits = runs.select("doc_id", "place", "run", "first", "last").join(sized_broadcast(items), "run")
     # Within one alignment, each value of the item must stand for one value of the document.
     ends = F.array(F.struct(F.col("item_first").alias("asked"), F.col("first").alias("said")),
                    F.struct(F.col("item_last").alias("asked"), F.col("last").alias("said")))

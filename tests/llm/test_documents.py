@@ -163,11 +163,11 @@ def test_grades_of_held_out_texts(spark, odd_docs):
 def test_benchmark_items_also_with_other_numbers(spark, odd_docs, no_docs):
     item = "A train leaves Vienna at 9 and runs 80 km in an hour . When 9 trains leave , how far do they run ?"
     texts = [f"Before it. {item} After it.", item.replace("9", "7").replace("80", "65").replace("Vienna", "Prague"),
-             item.replace("9", "7", 1), prose(1, 50), None]
+             item.replace("9", "7", 1), prose(1, 50), None, item.upper(), item.lower()]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
     found = {r.doc_id: r.is_exact for r in benchmarks.find_items(docs, items).collect()}
-    assert found == {0: True, 1: False}  # in the third text, one 9 became 7 and the other didn't
+    assert found == {0: True, 1: False, 5: True, 6: True}  # in the third text, one 9 became 7 and the other didn't
     assert benchmarks.find_items(odd_docs, items).count() == 0 == benchmarks.find_items(no_docs, items).count()
 
 
