@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.llm import archive, benchmarks, fingerprints, language, lines, mixing, privacy, quality, scoring
+from marksync.llm import alignment, archive, benchmarks, fingerprints, language, lines, mixing, privacy, quality, scoring
+from marksync.llm import set_joins
 from marksync.llm import near_duplicates as duplicates
 from marksync.llm.tables import documents
 from marksync.session import run_folder
@@ -81,3 +85,19 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return scoring.score_texts(documents(spark, folder).select("doc_id", "text", held_out.alias("held_out")))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document that a byte-level and a piece tokenizer end at the same bytes.
+
+    ``tokenizers`` is the folder of the tokenizers' files; environment variable TOKENIZER_DIR
+    names it by default.  The files are read once, here, and sent to the tasks.
+    """
+    files = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    return alignment.align_tokens(documents(spark, folder), (files / "byte_bpe_50k.json").read_bytes(),
+                                  (files / "piece_bpe_32k.model").read_bytes())
+
+
+def link_by_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by links between texts that share 90% of their runs of three words."""
+    return set_joins.link_by_runs(documents(spark, folder))

@@ -1,4 +1,4 @@
-"""Hash the words of many texts at once, and the runs of five words they form."""
+"""Hash the words of many texts at once, and the runs of successive words they form."""
 
 from __future__ import annotations
 
@@ -63,28 +63,28 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mixed((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(joined))[starts]), owners
 
 
-def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every run of five words, and the index of its text.
+def shingle_hashes(texts: list[bytes], length: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every run of ``length`` words, and the index of its text.
 
-    A text of one to four words has one run, all of it; one without words has none.
+    A text of fewer words has one run, all of it; one without words has none.
     """
     words, owners = word_hashes(texts)
     if not len(words):
         return words, owners
-    weights = powers(0xD1342543DE82EF95, WORDS)
+    weights = powers(0xD1342543DE82EF95, length)
     n_words = np.bincount(owners, minlength=len(texts))
     firsts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
     runs = np.zeros(len(words), np.uint64)
     is_run = np.zeros(len(words), bool)
-    whole = len(words) - WORDS + 1
+    whole = len(words) - length + 1
     if whole > 0:
-        is_run[:whole] = owners[:whole] == owners[WORDS - 1 :]
-        runs[:whole] = sum((words[k : k + whole] * weights[k] for k in range(1, WORDS)), words[:whole])
-    short = n_words[owners[firsts]] < WORDS
+        is_run[:whole] = owners[:whole] == owners[length - 1 :]
+        runs[:whole] = sum((words[k : k + whole] * weights[k] for k in range(1, length)), words[:whole])
+    short = n_words[owners[firsts]] < length
     if short.any():
         place = np.arange(len(words)) - np.repeat(firsts, n_words[n_words > 0])
         is_run[firsts[short]] = True
-        runs[firsts[short]] = np.add.reduceat(words * weights[np.minimum(place, WORDS - 1)], firsts)[short]
+        runs[firsts[short]] = np.add.reduceat(words * weights[np.minimum(place, length - 1)], firsts)[short]
     return mixed(runs[is_run]), owners[is_run]
 
 
