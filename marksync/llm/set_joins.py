@@ -1,16 +1,17 @@
 """Link texts that share nearly all of their runs of three words.
 
 Texts are compared as sets of runs.  A set of n runs can only be 90% alike with sets
-that differ from it by n / 9 runs at most.  Every run flips one bit of a sketch, so two
-sketches differ in no more bits than the sets differ in runs.  Cut into one word more
-than bits may differ, the sketches of two linked sets have a word in common: joining
-on the words finds all links, and the sketches' distance sorts out most other pairs
-before any sets are compared.  Sizes are divided into bands, with a number of words
-for each; a set also has the sketch of the next lower band if it may have links there.
+that differ from it by n / 9 runs at most.  The runs' hashes are XORed into the words
+of a sketch, each into one, so two sketches differ in no more words than the sets
+differ in runs.  With more words than may differ, the sketches of two linked sets have
+words in common, and joining on the words finds all links.  Sizes are divided into
+bands, with a number of words for each; a set also has the sketch of the next lower
+band if it may have links there.
 
 First, sets with a word in common are compared with the first of them only.  Where
 that leaves several classes, all sets outside the largest class are then compared with
-all others.
+all others.  There, a second sketch, in which each run flips one bit, sorts out most
+pairs: it differs in no more bits than the sets differ in runs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksync.llm.components import connected
@@ -32,8 +33,15 @@ RUN_WORDS = 3
 PERCENT = 90
 #: A band's sizes end where they have grown by this much.
 BAND_GROWTH = 1.25
+#: Words in common beyond the one that two linked sets must have.  A set with no more
+#: empty words than these needs no join on them; such words are the same in many sets.
+SPARE = 2
+#: Bytes of the sketches in which runs flip bits.
+SKETCH_BYTES = 256
 #: Sets of a large group that are compared in one place, on each side.
 PART = 1024
+#: Bits of the filter of ids whose sets are compared: 16 MB, sent to every task.
+FILTER_BITS = 1 << 27
 
 
 def most_different(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -57,7 +65,7 @@ def bands_of(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, n
     partner = -(-sizes * percent // 100)
     guest = np.flatnonzero((band > 0) & (partner < edges[np.maximum(band, 0)]))
     of, band = np.r_[own, guest], np.r_[band[own], band[guest] - 1]
-    return of, band, most_different(edges[band + 1] - 1, percent) + 1 if len(of) else band
+    return of, band, most_different(edges[band + 1] - 1, percent) + 1 + SPARE if len(of) else band
 
 
 def sketched_sets(docs: DataFrame, percent: int) -> DataFrame:
@@ -77,16 +85,18 @@ def sketched_sets(docs: DataFrame, percent: int) -> DataFrame:
                 at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat((ends - sizes)[of], each)
                 spots = mixed(runs[at])
                 place = np.repeat(starts, each) + ((spots >> np.uint64(32)) % np.repeat(n_words, each).astype(np.uint64)).astype(np.int64)
-                np.bitwise_xor.at(words, place, np.uint64(1) << (spots & np.uint64(63)))
+                np.bitwise_xor.at(words, place, runs[at])
                 sketches = [[] for _ in held]
                 for i, b, start, n in zip(of, band, starts, n_words, strict=True):
-                    sketches[i].append({"band": b, "words": words[start : start + n].view(np.int64)})
+                    own = words[start : start + n].view(np.int64)
+                    sketches[i].append({"band": b, "words": own, "joins_empty": (own == 0).sum() > SPARE})
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].to_numpy()[first : first + len(held)],
                     "runs": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in np.split(runs, ends[:-1])],
                     "size": sizes, "sketches": sketches})
 
-    return docs.mapInPandas(sketch, "doc_id long, runs binary, size long, sketches array<struct<band int, words array<long>>>")
+    return docs.mapInPandas(sketch, "doc_id long, runs binary, size long, "
+                                     "sketches array<struct<band int, words array<long>, joins_empty boolean>>")
 
 
 def in_common(sketches: DataFrame) -> DataFrame:
@@ -96,7 +106,8 @@ def in_common(sketches: DataFrame) -> DataFrame:
     Sorting by range spreads a frequent word over several tasks.  The first and last word of
     a task may also stand in the next one, so they are returned even for a single set.
     """
-    words = (sketches.select("id", "band", F.posexplode("words").alias("place", "word"))
+    words = (sketches.select("id", "band", "joins_empty", F.posexplode("words").alias("place", "word"))
+             .where("word <> 0 OR joins_empty")
              .select("band", F.xxhash64("band", "place", "word").alias("key"), "id"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,18 +134,45 @@ def in_common(sketches: DataFrame) -> DataFrame:
             .mapInPandas(find, "band int, key long, id long, first long"))
 
 
-def run_sets(docs: DataFrame) -> DataFrame:
-    """The runs of each text as packed sorted integers: id, runs."""
+def spot(doc_id: str) -> Column:
+    """The bit of an id in ``filter_of``."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def filter_of(ids: DataFrame) -> np.ndarray:
+    """A filter of fixed size, as 64-bit words, that holds all ``ids`` (id) and some others."""
+    bits = (ids.select(spot("id").alias("at")).groupBy(F.shiftright("at", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 AS int))")).alias("bits")).toPandas())
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    held[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    return held
+
+
+def run_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The runs of each text as packed sorted integers: id, runs.
+
+    Most texts whose id isn't among ``ids`` are left out, which saves shuffling whole texts.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(ids))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            at = batch["at"].to_numpy()
+            batch = batch[(wanted.value[at >> 6] >> (at & 63)) & 1 == 1]
             for first, held in groups_of_texts(batch["text"]):
                 runs, owners, _ = counted(*shingle_hashes(held, RUN_WORDS))
                 ends = np.cumsum(np.bincount(owners, minlength=len(held)))
+                # Half of each hash is enough to count what two sets have in common.
                 yield pd.DataFrame({"id": batch["doc_id"].to_numpy()[first : first + len(held)],
-                                    "runs": [x.tobytes() for x in np.split(runs, ends[:-1])]})
+                                    "runs": [np.sort(x.astype(np.uint32)).tobytes() for x in np.split(runs, ends[:-1])]})
+
+    return (docs.select("doc_id", "text", spot("doc_id").alias("at"))
+            .mapInPandas(pack, "id long, runs binary").dropDuplicates(["id"]))
+
 
-    return docs.mapInPandas(pack, "id long, runs binary").dropDuplicates(["id"])
+def are_alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -142,20 +180,16 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pd.Series(out, dtype=bool)
+        return pd.Series([are_alike(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), percent)
+                          for a, b in zip(left, right, strict=True)], dtype=bool)
 
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("runs_b")), "b")
             .where(alike("runs_a", "runs_b")).select("a", "b"))
 
 
-def close_between_classes(shared: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different classes that have a word in common and sketches close enough.
+def links_between_classes(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of different classes that have a word in common.
 
     ``roots`` has the class (root) of linked ids.  Where a word has sets of several classes,
     those outside its largest class are compared with all others, in parts of bounded size.
@@ -176,20 +210,25 @@ def close_between_classes(shared: DataFrame, roots: DataFrame, sketches: DataFra
     outer = F.pmod(F.xxhash64("id", "key"), F.col("outer_parts")).cast("int")
     place = lambda i, j: F.xxhash64("band", "key", i, j).alias("block")
     all_sets = (members.select("*", F.explode(F.sequence(F.lit(0), F.col("outer_parts") - 1)).alias("to"))
-                .select("band", "id", "root", F.lit(False).alias("is_outer"), place("to", own)))
+                .select("id", "root", F.lit(False).alias("is_outer"), place("to", own)))
     outsiders = (members.where("root <> largest").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to"))
-                 .select("band", "id", "root", F.lit(True).alias("is_outer"), place(outer, "to")))
+                 .select("id", "root", F.lit(True).alias("is_outer"), place(outer, "to")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
-        ids, roots, sizes = (rows[c].to_numpy() for c in ("id", "root", "size"))
-        is_outer, words = rows["is_outer"].to_numpy(), np.stack(rows["words"].to_list()).view(np.uint64)
+        ids, roots, is_outer = (rows[c].to_numpy() for c in ("id", "root", "is_outer"))
+        runs = [np.frombuffer(x, np.uint32) for x in rows["runs"]]
+        sizes = np.array([len(x) for x in runs])
+        flips = np.concatenate(runs) % np.uint32(8 * SKETCH_BYTES) + np.repeat(np.arange(len(runs)), sizes) * 8 * SKETCH_BYTES
+        bits = np.bincount(flips, minlength=len(runs) * 8 * SKETCH_BYTES) & 1
+        sketches = np.packbits(bits.astype(bool)).reshape(len(runs), SKETCH_BYTES).view(np.uint64)
         others = np.flatnonzero(~is_outer)
         for i in np.flatnonzero(is_outer):
             low, high = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
             allowed = most_different(low, percent)
             to = (high - low <= allowed) & (roots[others] != roots[i])
-            near = others[to][np.bitwise_count(words[others[to]] ^ words[i]).sum(axis=1, dtype=np.int64) <= allowed[to]]
+            to[to] = np.bitwise_count(sketches[others[to]] ^ sketches[i]).sum(axis=1, dtype=np.int64) <= allowed[to]
+            near = [j for j in others[to] if are_alike(runs[i], runs[j], percent)]
             a.append(np.minimum(ids[i], ids[near]))
             b.append(np.maximum(ids[i], ids[near]))
         return pd.DataFrame({"a": np.concatenate([ids[:0], *a]), "b": np.concatenate([ids[:0], *b])})
@@ -206,8 +245,7 @@ def close_between_classes(shared: DataFrame, roots: DataFrame, sketches: DataFra
         if held is not None and len(held):
             yield compare(held)
 
-    return (all_sets.union(outsiders).join(sketches, ["id", "band"])
-            .select("block", "id", "root", "is_outer", "size", "words").repartition("block").sortWithinPartitions("block")
+    return (all_sets.union(outsiders).join(sets, "id").repartition("block").sortWithinPartitions("block")
             .mapInPandas(compare_blocks, "a long, b long").distinct())
 
 
@@ -223,18 +261,15 @@ def link_by_runs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = written(sketched_sets(docs, percent), "sketches")
     # Equal sets are one from here on.
-    distinct = written(signed.where("size > 0").groupBy("runs").agg(
-        F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")), "distinct-sets")
-    sketches = distinct.select("id", "size", F.inline("sketches"))
+    distinct = written(signed.where("size > 0").groupBy("runs").agg(F.min("doc_id").alias("id")), "distinct-sets")
+    sketches = (signed.join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+                .select(F.col("doc_id").alias("id"), F.inline("sketches")))
     shared = written(in_common(sketches), "words-in-common")
-    pairs = written(shared.where("first <> id").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
-                    .distinct(), "pairs")
-    # The ids grow with the documents, so they are shuffled, not broadcast, at every size.
-    compared = shared.select(F.col("id").alias("doc_id")).distinct().hint("merge")
-    sets = written(run_sets(docs.join(compared, "doc_id", "left_semi")), "run-sets")
+    pairs = shared.where("first <> id").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b")).distinct()
+    sets = written(run_sets(docs, shared.select("id")), "run-sets")
     links = written(linked(pairs, sets, percent), "links")
     roots = connected(links)
-    more = written(linked(close_between_classes(shared, roots, sketches, percent), sets, percent), "links")
+    more = written(links_between_classes(shared, roots, sets, percent), "links")
     if not more.isEmpty():
         roots = connected(links.union(more))
     classes = distinct.join(roots.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select(
