@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOOKBACK_DAYS = 5  # the receipt window is as_of minus five days through as_of
@@ -31,6 +31,25 @@ def lookback_window(as_of: dt.date, days: int = LOOKBACK_DAYS) -> tuple[dt.date,
     return as_of - dt.timedelta(days=days), as_of
 
 
+def run_window_columns(runs: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The windows of each run of the daily job, as columns beside its date ``as_of``.
+
+    receipts_start and receipts_end: the lookback window.  rollup_start and rollup_end: the closed
+    days since the previous run; the first run has no start.  gap_start and gap_end: the days
+    between two lookback windows that neither covers, NULL if there are none.  Repeated dates
+    count once, NULLs are ignored.
+    """
+    dates = runs.select("as_of").where("as_of IS NOT NULL").distinct()
+    # One row for each day at most, so a single window is no bottleneck.
+    before = F.lag("as_of").over(Window.orderBy("as_of"))
+    start = F.date_sub("as_of", days)
+    has_gap = F.date_add("before", 1) < start
+    return dates.select("as_of", before.alias("before")).select(
+        "as_of", start.alias("receipts_start"), F.col("as_of").alias("receipts_end"),
+        F.col("before").alias("rollup_start"), F.date_sub("as_of", 1).alias("rollup_end"),
+        F.when(has_gap, F.date_add("before", 1)).alias("gap_start"), F.when(has_gap, F.date_sub("as_of", days + 1)).alias("gap_end"))
+
+
 def day_start(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 

@@ -15,14 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import catchup, feeds, master, planning, receipts, repairs, staging, stock, sync
+from marksync.plans import (catchup, customers, feeds, master, monitoring, planning, receipts, repairs, staging, stock,
+                            sync, valuation)
 from marksync.schemas import MOVEMENT_DAILY, PRODUCTION_DAILY, STORE_SALES_DAILY
 from marksync.session import run_folder
 from marksync.sources.tables import Tables
 from marksync.sources.targets import Target
-from marksync.streaming import rollups
+from marksync.streaming import rollups, uploads
 
 AS_OF = feeds.DEFAULT_AS_OF
+#: The first day of a rollup whose target is still empty.
+ROLLUP_START = feeds.DEFAULT_LAST_DAY + dt.timedelta(days=1)
 BACKFILL_TEXTS = ("2026.10.1", "2026.10.31")
 
 
@@ -32,19 +35,13 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 # -- feeds, default run: each publishes into a fresh, empty target ---------------
 
-def _published(spark: SparkSession, folder: str, name: str, backfill_texts=None,
-               marks: sync.Marks | None = None) -> DataFrame:
+def _published(spark: SparkSession, folder: str, name: str, backfill_texts=None) -> DataFrame:
     """Run one feed through the real publish path and return what its target holds."""
     targets = sync.default_targets(spark, run_folder(spark, f"feed-{name}"))
-    sync.run_feed(name, _tables(spark, folder), targets, AS_OF, backfill_texts, marks)
+    sync.run_feed(name, _tables(spark, folder), targets, AS_OF, backfill_texts, ROLLUP_START)
     return targets[name].read()
 
 
-def _rollup_marks(name: str) -> sync.Marks:
-    """A rollup target whose last loaded day is the default, with no ids used yet."""
-    return sync.Marks(as_of=AS_OF, target={name: 0}, last_day={name: feeds.DEFAULT_LAST_DAY})
-
-
 def feed_products(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, folder, "products")
 
@@ -86,7 +83,7 @@ def feed_receipts_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_movement_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "movement_daily", marks=_rollup_marks("movement_daily"))
+    return _published(spark, folder, "movement_daily")
 
 
 def feed_movement_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +91,7 @@ def feed_movement_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_production_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, "production_daily", marks=_rollup_marks("production_daily"))
+    return _published(spark, folder, "production_daily")
 
 
 def feed_production_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,3 +311,30 @@ def stream_movement_daily(spark: SparkSession, folder: str) -> DataFrame:
 def stream_store_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_place(spark, "stream-store-sales", "store_sales_daily", STORE_SALES_DAILY)
     return rollups.stream_store_sales_daily(spark, folder, target, checkpoint)
+
+
+def stream_unlogged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipt lines that the upload log lacks, as known when both tables have been read."""
+    root = run_folder(spark, "stream-unlogged")
+    target = Target(spark, f"{root}/unlogged_lines", uploads.UNLOGGED_LINES)
+    return uploads.stream_unlogged_lines(spark, folder, target, f"{root}/checkpoint")
+
+
+# -- customers, prices and monitoring ---------------------------------------------
+
+def stock_value_at_last_price(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.stock_value_at_last_price(_tables(spark, folder))
+
+
+def distinct_cards_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cards per week and month, from daily summaries in a fresh target."""
+    target = Target(spark, f"{run_folder(spark, 'cards')}/daily_cards", customers.CARD_SKETCHES)
+    return customers.distinct_cards_by_period(_tables(spark, folder), target)
+
+
+def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.unusual_store_days(_tables(spark, folder))
+
+
+def sales_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.sales_with_subtotals(_tables(spark, folder))

@@ -201,17 +201,18 @@ def run_all(spark: SparkSession, t: Tables, targets: Mapping[str, Target], as_of
 
 
 def run_feed(name: str, t: Tables, targets: Mapping[str, Target], as_of: dt.date,
-             backfill_texts: tuple[str, str] | None = None, marks: Marks | None = None) -> int:
+             backfill_texts: tuple[str, str] | None = None, first_day: dt.date | None = None) -> int:
     """Run one feed on its own: replay leftovers, read its marks, publish its batch.
 
-    ``marks`` replaces the marks read from the targets (for a rollup that should
-    start after a given day, say); ``backfill_texts`` turns a receipt feed into a
-    dated backfill, validated before anything is read.
+    ``first_day`` is where a rollup starts if its target is empty, instead of the oldest
+    document; ``backfill_texts`` turns a receipt feed into a dated backfill, validated before
+    anything is read.
     """
     backfill = parse_window(*backfill_texts) if backfill_texts else None
     replay_leftovers(targets[name], MARK_COLUMN.get(name))
-    if marks is None:
-        marks = read_marks(t, targets, as_of, backfill, names=(name,))
+    marks = read_marks(t, targets, as_of, backfill, names=(name,))
+    if first_day and marks.last_day.get(name, first_day) is None:
+        marks.last_day[name] = first_day - dt.timedelta(days=1)
     if name == "barcodes":
         # Loading barcodes raises the mark that alternate codes share, so those go first.
         replay_leftovers(targets["alt_codes"])

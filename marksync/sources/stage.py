@@ -12,7 +12,7 @@ at any point can be recovered without loading a row twice:
 Stages are parquet by default.  CSV stages use a lossless dialect: NULL is an
 unquoted empty field, an empty string is ``""``, quotes are doubled, white
 space is kept, line breaks stay inside quoted fields, and timestamps keep
-microseconds.  The one value that reads back as NULL is a lone NUL character.
+microseconds.  A CSV stage needs two columns or more: the line of a lone NULL is blank and skipped.
 """
 
 from __future__ import annotations
@@ -40,8 +40,7 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 # On read an unquoted empty field is NULL and a quoted one the empty string.
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "nullValue": "\u0000", "emptyValue": "",
-                    "multiLine": "true", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_csv_stage(df: DataFrame, path: str, header: bool = False) -> None:
@@ -51,8 +50,9 @@ def write_csv_stage(df: DataFrame, path: str, header: bool = False) -> None:
 
 def read_csv_stage(spark: SparkSession, path: str, schema: T.StructType, header: bool) -> DataFrame:
     """Read a CSV stage with declared types; ``header`` says whether line one is names."""
+    # Spark needs a text that stands for NULL; a new random one is no value of the stage.
     return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-            .option("header", header).csv(path))
+            .option("nullValue", uuid.uuid4().hex).option("header", header).csv(path))
 
 
 def append_by_position(stage: DataFrame, target: Target) -> None:

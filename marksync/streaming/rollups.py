@@ -25,17 +25,17 @@ from marksync.streaming.sinks import append_batch_once, day_instant, wall_clock_
 
 DOC_DELAY = "1 hour"
 RECEIPT_DELAY = "2 days"
+#: Files that a batch reads at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """One source table of ``folder`` read as a stream of parquet files.
 
     A table is a folder of part files or a single file.  Spark streams folders only, so
     a single file is picked by name from the folder it lies in.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     path = f"{folder}/{table}.parquet"
     if files.is_folder(spark, path):
         return reader.parquet(path)
@@ -112,22 +112,25 @@ def run_until_drained(rows: DataFrame, sink, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def stream_production_daily(spark: SparkSession, folder: str, target: Target, checkpoint: str) -> DataFrame:
+def stream_production_daily(spark: SparkSession, folder: str, target: Target, checkpoint: str,
+                            max_files: int = FILES_PER_BATCH) -> DataFrame:
     t = Tables(spark, folder)
-    rows = production_daily_rows(t, table_stream(spark, folder, "line_value", LINE_VALUE))
+    rows = production_daily_rows(t, table_stream(spark, folder, "line_value", LINE_VALUE, max_files))
     run_until_drained(rows, _numbered_sink(target, "production", []), checkpoint)
     return target.read().select("day", "gross_value", "net_value", "net_book_value", "quantity")
 
 
-def stream_movement_daily(spark: SparkSession, folder: str, target: Target, checkpoint: str) -> DataFrame:
+def stream_movement_daily(spark: SparkSession, folder: str, target: Target, checkpoint: str,
+                          max_files: int = FILES_PER_BATCH) -> DataFrame:
     t = Tables(spark, folder)
-    rows = movement_daily_rows(t, table_stream(spark, folder, "line_value", LINE_VALUE))
+    rows = movement_daily_rows(t, table_stream(spark, folder, "line_value", LINE_VALUE, max_files))
     run_until_drained(rows, _numbered_sink(target, "movement", ["store_code", "movement_code"]), checkpoint)
     return target.read().select("day", "store_code", "movement_code", "book_value")
 
 
-def stream_store_sales_daily(spark: SparkSession, folder: str, target: Target, checkpoint: str) -> DataFrame:
-    rows = store_sales_rows(table_stream(spark, folder, "receipt_line", RECEIPT_LINE))
+def stream_store_sales_daily(spark: SparkSession, folder: str, target: Target, checkpoint: str,
+                             max_files: int = FILES_PER_BATCH) -> DataFrame:
+    rows = store_sales_rows(table_stream(spark, folder, "receipt_line", RECEIPT_LINE, max_files))
     run_until_drained(rows, _plain_sink(target, "store-sales"), checkpoint)
     return target.read()
 
