@@ -14,6 +14,7 @@ Spark, so the size of that table decides where a count is looked up, not its val
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,26 +28,33 @@ from marksync.llm.tables import written
 #: Pairs of ids whose counts every task holds, 17 bytes each.
 FREQUENT_PAIRS = 1 << 20
 #: Bytes of text that are aligned together; a longer text is aligned alone.
-BATCH_BYTES = 1 << 25
+BATCH_BYTES = 1 << 24
+
+#: Where a byte-level BPE of this kind cuts texts before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Encoder = tuple[Callable[[list[str]], list[list[int]]], pa.Array]
 
 
 def byte_level_encoder(model: bytes) -> Encoder:
     """A byte-level BPE (a tokenizers JSON file): texts to ids, and the bytes of every id."""
-    from tokenizers import Tokenizer
+    from tiktoken import Encoding
 
-    tokenizer = Tokenizer.from_str(model.decode())
-    tokenizer.encode_special_tokens = True
+    held = json.loads(model)["model"]
     # Printable bytes stand for themselves, all others for the characters from U+0100 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    held = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        held[i] = bytes(byte_of.get(c, 0) for c in token)
-    return (lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-            pa.array(held, pa.binary()))
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in held["merges"]]
+    # Tokens in the order in which they are merged, bytes first; the encoder returns places in it.
+    order = [*byte_of, *merged]
+    tokens = {token: bytes(byte_of[c] for c in token) for token in order}
+    encoding = Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens.values())}, special_tokens={})
+    ids = [held["vocab"][token] for token in tokens]
+    spelled = [b""] * (max(ids) + 1)
+    for i, token in zip(ids, tokens.values(), strict=True):
+        spelled[i] = token
+    return lambda texts: [[ids[x] for x in encoding.encode_ordinary(t)] for t in texts], pa.array(spelled, pa.binary())
 
 
 def piece_encoder(model: bytes) -> Encoder:
@@ -69,7 +77,11 @@ def cut_at_spaces(texts: pa.Array) -> pa.ListArray:
     ends_word = (data > 32) & (data < 127)
     ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF) & (data[1:] >= 0x80) & (data[1:] < 0xC0)
     cuts = np.flatnonzero((data[1:] == 32) & ends_word[:-1]) + 1
-    cuts = np.union1d(cuts[(cuts > offsets[0]) & ~np.isin(cuts + 1, offsets)], offsets).astype(np.int32)
+    is_end = np.zeros(len(data) + 2, bool)
+    is_end[offsets] = True
+    is_cut = is_end[:-1].copy()
+    is_cut[cuts[(cuts > offsets[0]) & ~is_end[cuts + 1]]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
     return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), pieces)
 
@@ -107,7 +119,8 @@ class Aligned:
         self.n_a, self.n_b, self.n_links = (np.bincount(t["piece"].to_numpy(), minlength=n) for t in (a, b, self.links))
 
         key = lambda t: (t["piece"].to_numpy() << 32) + t["end"].to_numpy()
-        common = np.unique(key(self.links))
+        common = key(self.links)
+        common = common[np.r_[True, common[1:] != common[:-1]][: len(common)]]
         sides = [pc.binary_join(pa.ListArray.from_arrays(
             np.r_[0, np.searchsorted(key(t), common, side="right")].astype(np.int32),
             t[name].combine_chunks().cast(pa.string())), ",") for t, name in ((a, "a"), (b, "b"))]
@@ -157,7 +170,8 @@ class Aligned:
         ends = np.cumsum(np.bincount(np.repeat(text[held], each), minlength=len(self.has_tokens)))
         others = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), pa.array(pair, pa.int64()))
 
-        groups = [";".join(self.groups.take(pa.array(self.pieces[i:j])).to_pylist()) if has else ""
+        held = self.groups.to_pylist()
+        groups = [";".join([held[p] for p in self.pieces[i:j].tolist()]) if has else ""
                   for i, j, has in zip(self.starts[:-1], self.starts[1:], self.has_tokens, strict=True)]
         return out | {"others": others, "groups": groups}
 

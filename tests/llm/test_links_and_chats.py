@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 from marksync.llm import alignment, conversations, set_joins
 
@@ -105,7 +106,10 @@ def test_alignment_matches_a_plain_version(spark, odd_docs, no_docs, batch_rows)
              "a   b c", "the same", "the same", " "]
     rows = [(r.doc_id, r.text) for r in odd_docs.collect()] + [(100 + i // 2, t) for i, t in enumerate(texts)] + [(None, "x y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    want = alignment_of(rows, (alignment.byte_level_encoder(models[0]), alignment.piece_encoder(models[1])))
+    tokenizer = Tokenizer.from_str(models[0].decode())
+    tokenizer.encode_special_tokens = True
+    byte_level = lambda texts: [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    want = alignment_of(rows, ((byte_level, alignment.byte_level_encoder(models[0])[1]), alignment.piece_encoder(models[1])))
     for frequent in (1 << 20, 9, 0):  # wherever the counts of pairs are looked up
         assert Counter(map(tuple, alignment.align_tokens(docs, *models, frequent).collect())) == want
     assert alignment.align_tokens(no_docs, *models).count() == 0
