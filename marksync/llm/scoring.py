@@ -1,36 +1,43 @@
 """Score texts with a language model over bytes: context-tree weighting.
 
 A byte is eight binary decisions, each with its own counts in every context of
-0 to 4 preceding bytes.  A Krichevsky-Trofimov estimate gives a probability for
+0 to 5 preceding bytes.  A Krichevsky-Trofimov estimate gives a probability for
 each context's counts.  Context-tree weighting mixes the estimates of all depths:
 a context is weighed against the contexts that extend it by how well either
 explains the counts.
 
-Every training text adds to the counts, which are summed by Spark over runs of
-six bytes.  The model that is sent to the executors has at most ``MAX_RUNS`` runs
-of each length; rarer contexts share one below their parent, so their counts stay
-in the model.
+Spark counts all runs of six bytes.  A task takes runs whose last contexts agree in
+their two latest bytes, so it holds that whole part of the tree and no task needs more.
+What lies above, contexts of one byte and none, has a fixed size and is summed up on
+the driver.  Every run of every text gets its probability that way.  The probabilities
+of the most frequent runs go to all tasks; others are joined by Spark, so the size of
+that table decides where a run is looked up, not what it scores.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksync.llm.shingles import counted, groups_of_texts, mixed, word_hashes
+from marksync.llm.shingles import groups_of_texts, word_hashes
 from marksync.llm.tables import written
 
 DEPTH = 5
-MAX_RUNS = 3 << 16
+#: Contexts of more bytes than this are weighed by the task that holds their runs.
+UPPER = 1
 END = b"\x03"
-CACHE_BITS = 21
 HALF = math.log(0.5)
+#: Runs, and words, whose values every task holds: 12 and 16 bytes each.
+HELD = 1 << 21
+#: Runs that are weighed together, in whole parts of the tree.
+PART_RUNS = 1 << 18
+
+Levels = dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,128 +91,134 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
 
 
-@dataclass
-class ContextTree:
-    """For each depth: keys of decisions, the estimate that the next bit is 1, and the weight
-    of this context against the longer ones."""
-
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-    frequent: np.ndarray
-    cache: tuple[np.ndarray, np.ndarray] | None = None
-    contexts: list[np.ndarray] = field(default_factory=list)  # hashes of the contexts known at each depth
-
-    def shortened(self, runs: np.ndarray) -> np.ndarray:
-        """Runs without the part of their context that the model doesn't know, so that few differ.
-
-        A cut context is marked by bytes of 0xFF, which no text has.
-        """
-        out, left = runs.copy(), np.arange(len(runs))
-        for depth in range(DEPTH, 0, -1):
-            context = (runs[left] >> 8) & ((1 << (8 * depth)) - 1)
-            known = self.contexts[depth][(mixed(context.astype(np.uint64)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)]
-            left = left[~known]
-            out[left] |= 0xFF << (8 * depth)
-        return out
-
-    def log10_of(self, runs: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each run after the others."""
-        total = np.zeros(len(runs))
-        for bit in range(8):
-            path = ((runs & 255) >> (8 - bit)) | (1 << bit)
-            chance, known = np.full(len(runs), 0.5), np.zeros(len(runs), bool)
-            for depth in range(DEPTH, -1, -1):
-                keys, ones, weights = self.levels[depth]
-                context = (runs >> 8) & ((1 << (8 * depth)) - 1)
-                at, found = find(keys, (context << 8) | path)
-                if found.any():
-                    own = ones[at]
-                    mix = np.where(known, weights[at] * own + (1 - weights[at]) * chance, own)
-                    chance = np.where(found, mix, chance)
-                    known |= found
-            total += np.log10(np.where((runs >> (7 - bit)) & 1, chance, 1 - chance))
-        return total
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text with its end."""
-        if self.cache is None:  # one place for each hash; the most frequent run has it
-            slots = mixed(self.frequent.astype(np.uint64)) >> np.uint64(64 - CACHE_BITS)
-            held, values = np.full(1 << CACHE_BITS, -1), np.zeros(1 << CACHE_BITS, np.float32)
-            held[slots], values[slots] = self.frequent, self.log10_of(self.frequent)
-            self.cache = held, values
-            self.contexts = [np.zeros(1 << CACHE_BITS, bool) for _ in self.levels]
-            for depth, (keys, *_) in enumerate(self.levels):
-                known = np.unique(keys >> 8).astype(np.uint64)
-                self.contexts[depth][mixed(known) >> np.uint64(64 - CACHE_BITS)] = True
-        held, values = self.cache
-        runs, starts = byte_runs(texts)
-        slots = mixed(runs.astype(np.uint64)) >> np.uint64(64 - CACHE_BITS)
-        logs = values[slots].astype(float)
-        missed = np.flatnonzero(held[slots] != runs)
-        short = self.shortened(runs[missed])
-        distinct, which = np.unique(short, return_inverse=True)
-        logs[missed] = self.log10_of(distinct)[which]
-        return np.add.reduceat(logs, starts)
-
-
-def frequent_contexts(runs: DataFrame) -> DataFrame:
-    """``runs`` (run, n) of the most frequent contexts, whole contexts only, ``MAX_RUNS`` at most."""
-    contexts = runs.groupBy(F.shiftright("run", 8).alias("context")).agg(F.sum("n").alias("said"),
-                                                                         F.count(F.lit(1)).alias("n_runs"))
-    # Contexts of 100,000 bytes and more are one entry, so that this table is short.
-    tail = (contexts.groupBy(F.least("said", F.lit(100_000)).alias("said")).agg(F.sum("n_runs").alias("n_runs"))
-            .orderBy(F.desc("said")).collect())
-    totals = np.cumsum([row["n_runs"] for row in tail])
-    fits = [row["said"] for row, total in zip(tail, totals, strict=True) if total <= MAX_RUNS]
-    kept = contexts.where(F.col("said") >= (fits[-1] if fits else 100_000)).select("context")
-    return runs.withColumn("context", F.shiftright("run", 8)).join(kept, "context", "left_semi").select("run", "n")
-
-
-def learn_bytes(docs: DataFrame) -> ContextTree:
-    """Fit on every text of ``docs``; NULL counts as empty."""
+def grow(runs: np.ndarray, n: np.ndarray, depths: range, below: tuple[np.ndarray, np.ndarray] | None = None,
+         ) -> tuple[Levels, tuple[np.ndarray, np.ndarray]]:
+    """The tree over counted runs at these depths, deepest first.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [np.zeros(0, np.int64)]
-        for batch in batches:
-            for _, texts in groups_of_texts(batch["text"]):
-                held.append(byte_runs(texts)[0])
-                if sum(map(len, held)) > 8 << 20:
-                    runs, n = np.unique(np.concatenate(held), return_counts=True)
-                    yield pd.DataFrame({"run": runs, "n": n})
-                    held = [np.zeros(0, np.int64)]
-        runs, n = np.unique(np.concatenate(held), return_counts=True)
-        yield pd.DataFrame({"run": runs, "n": n})
-
-    runs = written(docs.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")),
-                   "byte-runs")
-    levels, below, frequent = [], None, np.zeros(0, np.int64)
-    for depth in range(DEPTH, -1, -1):
-        own = runs.groupBy(F.col("run").bitwiseAND((1 << (8 * (depth + 1))) - 1).alias("run")).agg(F.sum("n").alias("n"))
-        if depth > 1:
-            own = frequent_contexts(own)
-        table = own.toPandas().sort_values("run")
-        found, n = table["run"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
-        if depth == DEPTH:
-            frequent = found[np.argsort(n, kind="stable")]
-        keys, zeros, ones = decisions(found, n) if len(found) else (found, n, n)
+    A level has the keys of its decisions, the estimate that the next bit is 1, and the weight of
+    each context against the longer ones.  ``below`` has the log probabilities of the level under
+    the first, by the key of its parent; those of the last level are returned beside the levels.
+    """
+    levels = {}
+    for depth in depths:
+        found, which = np.unique(runs & ((1 << (8 * (depth + 1))) - 1), return_inverse=True)
+        counts = np.bincount(which, n, minlength=len(found)).astype(np.int64)
+        keys, zeros, ones = decisions(found, counts) if len(found) else (found, counts, counts)
         alone = log_estimate(zeros, ones)
         weighted, weights = alone, np.ones(len(keys))
-        if below is not None and len(keys):
-            child_keys, child_zeros, child_ones, child_logs = below
-            # A child's key without its oldest byte is its parent's.
-            parent = (child_keys >> 8 & ((1 << (8 * depth)) - 1)) << 8 | child_keys & 255
-            at, known = find(keys, parent)
-            logs, *rest = (np.bincount(at[known], x[known], minlength=len(keys))
-                           for x in (child_logs, child_zeros, child_ones))
-            left = [np.maximum(x - y, 0) for x, y in zip((zeros, ones), rest, strict=True)]
-            split = logs + log_estimate(*left)  # what rarer contexts hold has one estimate
+        if below is not None:
+            at, known = find(keys, below[0])
+            split = np.bincount(at[known], below[1][known], minlength=len(keys))
             weighted = np.logaddexp(HALF + alone, HALF + split)
             weights = np.exp(HALF + alone - weighted)
-        below = keys, zeros, ones, weighted
-        levels.append((keys, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), weights.astype(np.float32)))
-    return ContextTree(levels[::-1], frequent)
+        levels[depth] = keys, (ones + 0.5) / (zeros + ones + 1), weights
+        # A key without its oldest byte is its parent's.
+        below = ((keys >> 8) & ((1 << (8 * max(depth - 1, 0))) - 1)) << 8 | keys & 255, weighted
+    return levels, below
+
 
+def log10_of(levels: Levels, runs: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each run after the others."""
+    total = np.zeros(len(runs))
+    for bit in range(8):
+        path = ((runs & 255) >> (8 - bit)) | (1 << bit)
+        chance, known = np.full(len(runs), 0.5), np.zeros(len(runs), bool)
+        for depth in sorted(levels, reverse=True):
+            keys, ones, weights = levels[depth]
+            at, found = find(keys, (((runs >> 8) & ((1 << (8 * depth)) - 1)) << 8) | path)
+            if found.any():
+                own = ones[at]
+                chance = np.where(found, np.where(known, weights[at] * own + (1 - weights[at]) * chance, own), chance)
+                known |= found
+        total += np.log10(np.where((runs >> (7 - bit)) & 1, chance, 1 - chance))
+    return total
+
+
+def parts_of_tree(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs and their counts, sorted by ``part``, in whole parts of about ``PART_RUNS`` together."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= PART_RUNS:
+            rows = pd.concat(held)
+            last = np.searchsorted(rows["part"].to_numpy(), rows["part"].iloc[-1])
+            if last:
+                yield rows["run"].to_numpy()[:last], rows["n"].to_numpy()[:last]
+            held = [rows.iloc[last:]]
+    if held:
+        rows = pd.concat(held)
+        yield rows["run"].to_numpy(), rows["n"].to_numpy()
+
+
+def count_runs(docs: DataFrame) -> DataFrame:
+    """Every run of the texts of ``docs`` (text, held_out), and how often texts that aren't held out have it: run, n."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
 
-def score_texts(docs: DataFrame) -> DataFrame:
+        def counts() -> pd.DataFrame:
+            runs, learned = (np.concatenate(x) for x in zip(*held, strict=True))
+            found, which = np.unique(runs, return_inverse=True)
+            return pd.DataFrame({"run": found, "n": np.bincount(which, learned, minlength=len(found)).astype(np.int64)})
+
+        for batch in batches:
+            for first, texts in groups_of_texts(batch["text"]):
+                runs, _ = byte_runs(texts)
+                learned = ~batch["held_out"].to_numpy(bool)[first : first + len(texts)]
+                held.append((runs, np.repeat(learned, [len(t) + 1 for t in texts])))
+                if sum(len(x) for x, _ in held) > 8 << 20:
+                    yield counts()
+                    held.clear()
+        if held:
+            yield counts()
+
+    return docs.select("text", "held_out").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def rate_runs(runs: DataFrame) -> DataFrame:
+    """The log10 probability of each run's last byte after the others, learned from all ``runs`` (run, n): run, n, value."""
+    part = F.shiftright("run", 8).bitwiseAND((1 << (8 * (UPPER + 1))) - 1)
+    lower = range(DEPTH, UPPER, -1)
+    parted = runs.withColumn("part", part).repartition("part").sortWithinPartitions("part")
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found, n in parts_of_tree(batches):
+            _, (above, logs) = grow(found[n > 0], n[n > 0], lower)
+            nodes, which = np.unique(above, return_inverse=True)
+            yield pd.DataFrame({"node": nodes, "log": np.bincount(which, logs, minlength=len(nodes))})
+
+    # A context of one byte and a decision: 65,280 rows at most, and as many runs of two bytes.
+    below = parted.mapInPandas(weigh, "node long, log double").groupBy("node").agg(F.sum("log").alias("log")).toPandas()
+    short = (runs.where("n > 0").groupBy(F.col("run").bitwiseAND((1 << (8 * (UPPER + 1))) - 1).alias("run"))
+             .agg(F.sum("n").alias("n")).toPandas())
+    upper, _ = grow(short["run"].to_numpy(np.int64), short["n"].to_numpy(np.int64), range(UPPER, -1, -1),
+                    (below["node"].to_numpy(np.int64), below["log"].to_numpy(float)))
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found, n in parts_of_tree(batches):
+            levels, _ = grow(found[n > 0], n[n > 0], lower)
+            yield pd.DataFrame({"run": found, "n": n, "value": log10_of(levels | upper, found)})
+
+    return parted.mapInPandas(rate, "run long, n long, value double")
+
+
+class Held:
+    """Values of the most frequent keys; ``is_all`` tells whether there are no others."""
+
+    def __init__(self, table: DataFrame, key: str, value: str, limit: int) -> None:
+        rows = table.orderBy(F.desc("n"), key).limit(limit + 1).select(key, value).toPandas()
+        self.is_all = len(rows) <= limit
+        rows = rows.iloc[:limit].sort_values(key)
+        self.keys, self.values = rows[key].to_numpy(np.int64), rows[value].to_numpy(float)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 for others, and which keys must be looked up elsewhere."""
+        at, known = find(self.keys, keys)
+        values = np.where(known, self.values[at], 0.0) if len(self.keys) else np.zeros(len(keys))
+        return values, np.zeros(len(keys), bool) if self.is_all else ~known
+
+
+def score_texts(docs: DataFrame, held: int = HELD) -> DataFrame:
     """Score every document of ``docs`` (doc_id, text, held_out), learning from those not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and
@@ -213,43 +226,57 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words, ``score`` under the context tree.  NULL texts are empty; rows that share a
     doc_id are one document, whose scores add up.
     """
-    model = docs.sparkSession.sparkContext.broadcast(learn_bytes(docs.where(~F.col("held_out"))))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first, texts in groups_of_texts(batch["text"]):
-                part = slice(first, first + len(texts))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "held": batch["held_out"].to_numpy()[part],
-                                    "n_bytes": [len(t) + 1 for t in texts], "score": model.value.score(texts)})
 
     def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held = [word_hashes(texts)[0] for _, texts in groups_of_texts(batch["text"])]
-            found, n = np.unique(np.concatenate([*held, np.zeros(len(batch), np.uint64)]), return_counts=True)
+            found, n = np.unique(np.concatenate(held), return_counts=True)
             yield pd.DataFrame({"word": found.view(np.int64), "n": n})
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
+    learned = named.where(~F.col("held_out"))
+    runs = written(rate_runs(written(count_runs(named), "byte-runs")), "rated-runs")
+    words = written(learned.select("text").mapInPandas(vocabulary, "word long, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    in_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # The end of each text is one more token, the same for all.
+    ends = learned.count()
+    total, smooth = in_words + ends, in_words + ends + 0.1 * (distinct + bool(ends) + 1)
+    tables = docs.sparkSession.sparkContext.broadcast((Held(runs, "run", "value", held), Held(words, "word", "n", held)))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_run, of_word = tables.value
         for batch in batches:
             for first, texts in groups_of_texts(batch["text"]):
+                part, rows = slice(first, first + len(texts)), np.arange(len(texts))
+                found, starts = byte_runs(texts)
+                logs, other_runs = of_run.look_up(found)
+                in_text = np.repeat(rows, np.diff(np.r_[starts, len(found)]))
                 hashes, owners = word_hashes(texts)
-                found, of, n = counted(hashes, owners)
-                ids = batch["doc_id"].to_numpy()[first : first + len(texts)]
-                yield pd.DataFrame({"word": found.view(np.int64), "doc_id": ids[of], "n": n})
-                yield pd.DataFrame({"word": 0, "doc_id": ids, "n": 1})  # the end of each text
-
-    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
-    scores = (named.mapInPandas(score, "doc_id long, held boolean, n_bytes long, score double").groupBy("doc_id")
-              .agg(F.first("held").alias("held_out"), F.sum("n_bytes").alias("n_bytes"), F.sum("score").alias("score")))
-    said = named.mapInPandas(words, "word long, doc_id long, n int")
-    counts = written(named.where(~F.col("held_out")).select("text").mapInPandas(vocabulary, "word long, n long")
-                     .groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    seen = F.coalesce("c", F.lit(0))
-    base = (said.join(counts, "word", "left").groupBy("doc_id")
-            .agg(F.sum("n").alias("n_tokens"), F.sum(F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
-                 F.sum(F.col("n") * F.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))).alias("base_score"))
-            .withColumnRenamed("doc_id", "of"))
-    return (scores.join(base, F.col("doc_id").eqNullSafe(F.col("of")))
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                    "base_score", "score", (F.col("score") * (-1 / math.log10(2)) / F.col("n_bytes"))
-                    .alias("bits_per_byte")))
+                counts, other_words = of_word.look_up(hashes.view(np.int64))
+                here = ~other_words
+                sums = lambda x: np.bincount(owners[here], x[here], minlength=len(texts))
+                lists = lambda keys, of, others: np.split(keys[others], np.searchsorted(of[others], rows[1:]))
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].to_numpy()[part], "held_out": batch["held_out"].to_numpy()[part],
+                    "n_bytes": [len(t) + 1 for t in texts], "score": np.add.reduceat(logs, starts),
+                    "n_tokens": np.bincount(owners, minlength=len(texts)) + 1,
+                    "n_known": sums((counts > 0).astype(float)).astype(np.int64) + (ends > 0),
+                    "base_score": sums(np.log10((counts + 0.1) / smooth)) + math.log10((ends + 0.1) / smooth),
+                    "runs": lists(found, in_text, other_runs), "words": lists(hashes.view(np.int64), owners, other_words)})
+
+    scored = written(named.mapInPandas(
+        score, "doc_id long, held_out boolean, n_bytes long, score double, n_tokens long, n_known long, base_score double, "
+               "runs array<long>, words array<long>"), "scores")
+    none = F.lit(0).cast("long")
+    rest = (scored.select("doc_id", F.explode("runs").alias("run")).join(runs, "run")
+            .select("doc_id", F.col("value").alias("score"), none.alias("n_known"), F.lit(0.0).alias("base_score")))
+    counts = F.coalesce("n", F.lit(0))
+    more = (scored.select("doc_id", F.explode("words").alias("word")).join(words, "word", "left")
+            .select("doc_id", F.lit(0.0).alias("score"), (counts > 0).cast("long").alias("n_known"),
+                    F.log10((counts + 0.1) / F.lit(smooth)).alias("base_score")))
+    return (scored.drop("runs", "words").unionByName(rest, allowMissingColumns=True).unionByName(more, allowMissingColumns=True)
+            .groupBy("doc_id").agg(F.max("held_out").alias("held_out"), F.sum("n_bytes").alias("n_bytes"), *(
+                F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
+                    "score", (F.col("score") * (-1 / math.log10(2)) / F.col("n_bytes")).alias("bits_per_byte")))

@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,17 +173,30 @@ def test_benchmark_items_also_with_other_numbers(spark, odd_docs, no_docs):
     assert benchmarks.find_items(odd_docs, items).count() == 0 == benchmarks.find_items(no_docs, items).count()
 
 
-def test_scores_are_probabilities(spark, odd_docs, no_docs):
-    rows = [(i, prose(i, 60), i % 5 == 0) for i in range(60)] + [(60, None, False), (61, "", True)]
+def test_scores_match_a_plain_version(spark, odd_docs, no_docs):
+    rows = [(i, prose(i, 60), i % 5 == 0) for i in range(60)] + [(60, None, False), (61, "", True), (62, "new  WORDS the", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    model = scoring.learn_bytes(docs.where("NOT held_out"))
+    texts = {i: (t or "").lower() for i, t, _ in rows}
+    # The whole tree in one place; a byte's chances after any context add up to 1.
+    found = np.concatenate([scoring.byte_runs([texts[i].encode()])[0] for i, _, held_out in rows if not held_out])
+    runs, n = np.unique(found, return_counts=True)
+    levels, _ = scoring.grow(runs, n, range(scoring.DEPTH, -1, -1))
     for context in (b"\n\n\n\n\n", b"river", b"zzzzz"):
         start = int.from_bytes(context, "big") << 8
-        chances = 10 ** model.log10_of(scoring.np.arange(start, start + 256))
-        assert chances.sum() == pytest.approx(1, abs=1e-4)
-    scores = {r.doc_id: r for r in scoring.score_texts(docs).collect()}
-    assert len(scores) == 62 and all(r.score < 0 for r in scores.values())
-    assert scores[5].bits_per_byte < 4 and scores[61].n_tokens == 1 == scores[61].n_known
+        assert (10 ** scoring.log10_of(levels, np.arange(start, start + 256))).sum() == pytest.approx(1)
+    counts = Counter(w for i, _, held_out in rows if not held_out for w in [*texts[i].split(), None])
+    total = counts.total()
+    for held in (1 << 20, 50, 0):  # wherever runs and words are looked up
+        scores = {r.doc_id: r for r in scoring.score_texts(docs, held).collect()}
+        assert len(scores) == len(rows)
+        for i, text in texts.items():
+            tokens = [*text.split(), None]
+            base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
+            score = scoring.log10_of(levels, scoring.byte_runs([text.encode()])[0]).sum()
+            r = scores[i]
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in counts for w in tokens), total)
+            assert (r.base_score, r.score) == (pytest.approx(base), pytest.approx(score))
+    assert scores[5].bits_per_byte < 4
     assert scoring.score_texts(odd_docs.withColumn("held_out", F.lit(True))).count() == odd_docs.count()
     assert scoring.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
