@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksync.llm.tables import written
+from marksync.llm.tables import most_frequent, written
 
 #: Pairs of ids whose counts every task holds, 17 bytes each.
 FREQUENT_PAIRS = 1 << 20
@@ -217,11 +217,11 @@ def align_tokens(docs: DataFrame, byte_bpe: bytes, piece_bpe: bytes, frequent: i
     other columns are left out.
     """
     counts = written(id_pair_counts(docs, byte_bpe, piece_bpe), "id-pair-counts")
-    top = counts.orderBy(F.desc("n"), "a", "b").limit(frequent).toPandas()
-    keys = (top["a"].to_numpy(np.int64) << 32) + top["b"].to_numpy(np.int64)
-    order = np.argsort(keys)
+    pair = F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")
+    counts = counts.select(pair.alias("pair"), "n", "is_best")
+    top = most_frequent(counts, frequent)[0].toArrow().sort_by("pair")
     held = docs.sparkSession.sparkContext.broadcast(
-        (keys[order], top["n"].to_numpy(np.int64)[order], top["is_best"].to_numpy(bool)[order]))
+        (top["pair"].to_numpy(), top["n"].to_numpy(), top["is_best"].to_numpy()))
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +239,7 @@ def align_tokens(docs: DataFrame, byte_bpe: bytes, piece_bpe: bytes, frequent: i
     # Equal digests have equal pairs, so a repeated row needs its sum once.
     rare = (rows.where(F.size("others") > 0).dropDuplicates(["doc_id", "groups_sha256"])
             .select("doc_id", "groups_sha256", F.explode("others").alias("pair")))
-    pair = F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")
-    rest = (rare.join(counts.select(pair.alias("pair"), "n", "is_best"), "pair")
+    rest = (rare.join(counts, "pair")
             .groupBy(F.col("doc_id").alias("of"), F.col("groups_sha256").alias("digest"))
             .agg(F.sum("n").alias("more"), F.count_if("is_best").alias("more_best")))
     return (rows.join(rest, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("groups_sha256") == F.col("digest")), "left")

@@ -25,15 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marksync.llm.shingles import groups_of_texts, word_hashes
-from marksync.llm.tables import written
+from marksync.llm.tables import most_frequent, written
 
 DEPTH = 5
 #: Contexts of more bytes than this are weighed by the task that holds their runs.
 UPPER = 1
 END = b"\x03"
 HALF = math.log(0.5)
-#: Runs, and words, whose values every task holds: 12 and 16 bytes each.
-HELD = 1 << 21
+#: Runs, and words, whose values every task holds: 16 bytes each.
+HELD = 1 << 20
 #: Runs that are weighed together, in whole parts of the tree.
 PART_RUNS = 1 << 18
 
@@ -206,10 +206,9 @@ class Held:
     """Values of the most frequent keys; ``is_all`` tells whether there are no others."""
 
     def __init__(self, table: DataFrame, key: str, value: str, limit: int) -> None:
-        rows = table.orderBy(F.desc("n"), key).limit(limit + 1).select(key, value).toPandas()
-        self.is_all = len(rows) <= limit
-        rows = rows.iloc[:limit].sort_values(key)
-        self.keys, self.values = rows[key].to_numpy(np.int64), rows[value].to_numpy(float)
+        rows, self.is_all = most_frequent(table, limit)
+        rows = rows.select(key, F.col(value).cast("double")).toArrow().sort_by(key)
+        self.keys, self.values = rows[0].to_numpy(), rows[1].to_numpy()
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key, 0 for others, and which keys must be looked up elsewhere."""

@@ -148,8 +148,15 @@ def filter_of(ids: DataFrame) -> np.ndarray:
     return held
 
 
+def bit_sketches(runs: list[np.ndarray]) -> np.ndarray:
+    """A row of ``SKETCH_BYTES`` for each set, in which every run has flipped one bit."""
+    width = 8 * SKETCH_BYTES
+    flips = np.concatenate([x % np.uint32(width) for x in runs]) + np.repeat(np.arange(len(runs)) * width, [len(x) for x in runs])
+    return np.packbits((np.bincount(flips, minlength=len(runs) * width) & 1).astype(bool)).reshape(len(runs), SKETCH_BYTES)
+
+
 def run_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The runs of each text as packed sorted integers: id, runs.
+    """The runs of each text as packed sorted integers, their number, and a sketch: id, size, sketch, runs.
 
     Most texts whose id isn't among ``ids`` are left out, which saves shuffling whole texts.
     """
@@ -163,11 +170,12 @@ def run_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 runs, owners, _ = counted(*shingle_hashes(held, RUN_WORDS))
                 ends = np.cumsum(np.bincount(owners, minlength=len(held)))
                 # Half of each hash is enough to count what two sets have in common.
-                yield pd.DataFrame({"id": batch["doc_id"].to_numpy()[first : first + len(held)],
-                                    "runs": [np.sort(x.astype(np.uint32)).tobytes() for x in np.split(runs, ends[:-1])]})
+                sets = [np.sort(x.astype(np.uint32)) for x in np.split(runs, ends[:-1])]
+                yield pd.DataFrame({"id": batch["doc_id"].to_numpy()[first : first + len(held)], "size": [len(x) for x in sets],
+                                    "sketch": [x.tobytes() for x in bit_sketches(sets)], "runs": [x.tobytes() for x in sets]})
 
     return (docs.select("doc_id", "text", spot("doc_id").alias("at"))
-            .mapInPandas(pack, "id long, runs binary").dropDuplicates(["id"]))
+            .mapInPandas(pack, "id long, size long, sketch binary, runs binary").dropDuplicates(["id"]))
 
 
 def are_alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -217,18 +225,15 @@ def links_between_classes(shared: DataFrame, roots: DataFrame, sets: DataFrame,
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
         ids, roots, is_outer = (rows[c].to_numpy() for c in ("id", "root", "is_outer"))
-        runs = [np.frombuffer(x, np.uint32) for x in rows["runs"]]
-        sizes = np.array([len(x) for x in runs])
-        flips = np.concatenate(runs) % np.uint32(8 * SKETCH_BYTES) + np.repeat(np.arange(len(runs)), sizes) * 8 * SKETCH_BYTES
-        bits = np.bincount(flips, minlength=len(runs) * 8 * SKETCH_BYTES) & 1
-        sketches = np.packbits(bits.astype(bool)).reshape(len(runs), SKETCH_BYTES).view(np.uint64)
+        sizes = rows["size"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
         others = np.flatnonzero(~is_outer)
         for i in np.flatnonzero(is_outer):
             low, high = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
             allowed = most_different(low, percent)
             to = (high - low <= allowed) & (roots[others] != roots[i])
             to[to] = np.bitwise_count(sketches[others[to]] ^ sketches[i]).sum(axis=1, dtype=np.int64) <= allowed[to]
-            near = [j for j in others[to] if are_alike(runs[i], runs[j], percent)]
+            near = others[to]
             a.append(np.minimum(ids[i], ids[near]))
             b.append(np.maximum(ids[i], ids[near]))
         return pd.DataFrame({"a": np.concatenate([ids[:0], *a]), "b": np.concatenate([ids[:0], *b])})
@@ -245,8 +250,9 @@ def links_between_classes(shared: DataFrame, roots: DataFrame, sets: DataFrame,
         if held is not None and len(held):
             yield compare(held)
 
-    return (all_sets.union(outsiders).join(sets, "id").repartition("block").sortWithinPartitions("block")
-            .mapInPandas(compare_blocks, "a long, b long").distinct())
+    close = (all_sets.union(outsiders).join(sets.select("id", "size", "sketch"), "id")
+             .repartition("block").sortWithinPartitions("block").mapInPandas(compare_blocks, "a long, b long").distinct())
+    return linked(written(close, "close-sets"), sets, percent)
 
 
 def link_by_runs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
