@@ -28,7 +28,7 @@ from marksync.llm.tables import most_frequent, written
 #: Pairs of ids whose counts every task holds, 17 bytes each.
 FREQUENT_PAIRS = 1 << 20
 #: Bytes of text that are aligned together; a longer text is aligned alone.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 22
 
 #: Where a byte-level BPE of this kind cuts texts before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
