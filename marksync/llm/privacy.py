@@ -34,24 +34,55 @@ ANNOUNCING = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey
 #: Key formats: cloud access keys, and hexadecimal digests of 16 or more digits.
 KEY_FORMATS = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr][A-Za-z0-9]{36}|[0-9a-f]{16,})$"
 CONTEXT = 24
+SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Matches whose places are added up together.
+BLOCK = 128
 EM_STEPS = 60
 LEAST_PROBABILITY = 0.5
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` with their places: array of (start, end, value), ends exclusive."""
+def matches(text: Column, pattern: str, context: int = 0) -> Column:
+    """Matches of ``pattern`` with their places: array of (start, end, value, before), ends exclusive.
+
+    ``before`` is the ``context`` characters in front of a match.  Places add up inside blocks of
+    ``BLOCK`` matches and then over the blocks, so that a text with very many matches takes time in
+    proportion to them.
+    """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    none = F.array().cast(SPANS)
+
+    def last(characters: Column) -> Column:
+        return F.right(characters, F.lit(context)) if context else F.lit("")
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["between"])
         end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        before = last(F.concat(done["tail"], pair["between"]))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), last(F.concat(done["tail"], pair["between"], pair["found"])).alias("tail"),
+                        F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    def block(pairs: Column, first: Column) -> Column:
+        # No match is empty, so as many matches as ``context`` hold all the characters wanted.
+        ahead = F.slice(pairs, F.greatest(first - context, F.lit(1)), F.least(first - 1, F.lit(context)))
+        tail = F.array_join(F.transform(ahead, lambda p: F.concat(p["between"], p["found"])), "") if context else F.lit("")
+        start = F.struct(F.lit(0).alias("at"), last(tail).alias("tail"), none.alias("spans"))
+        return F.aggregate(F.slice(pairs, first, BLOCK), start, step)
+
+    def placed(done: Column, one: Column) -> Column:
+        moved = F.transform(one["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value"),
+            s["before"].alias("before")))
+        return F.struct((done["at"] + one["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    def spans(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda first: block(pairs, first))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        return F.aggregate(blocks, start, placed, lambda done: F.flatten(done["blocks"]))
 
     pairs = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, first, step, lambda done: done["spans"])).otherwise(none)
+    # The array of one element gives the pairs a name, so that they are found once and not for each block.
+    return F.when(F.size(found) > 0, F.transform(F.array(pairs), spans)[0]).otherwise(none)
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -154,13 +185,8 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
 
-    def with_context(m: Column) -> Column:
-        lead = F.greatest(m["start"] - CONTEXT, F.lit(0))
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
-                        F.substring(text, lead + 1, m["start"] - lead).alias("before"))
-
     found = written(docs.select("doc_id", exact_spans(text).alias("base"),
-                                F.transform(matches(text, CANDIDATE), with_context).alias("candidates")), "spans")
+                                matches(text, CANDIDATE, CONTEXT).alias("candidates")), "spans")
     probability = classifier(found.select(F.explode("candidates").alias("c")).select("c.value", "c.before"))
 
     def is_credential(c: Column) -> Column:

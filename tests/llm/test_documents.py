@@ -4,6 +4,8 @@ import base64
 import hashlib
 import math
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -216,16 +218,54 @@ def test_private_data(spark, odd_docs, no_docs):
     assert privacy.find_private_data(no_docs).count() == 0
 
 
-def test_pipeline_stages_keep_columns(spark, odd_docs, tmp_path):
+def plain_spans(text):
+    """Spans with exact rules, found by one simple pattern a kind."""
+    def passes_luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found, digits: all(int(x) < 256 for x in found.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda found, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found, digits: 10 <= len(digits) <= 15)}
+    return sorted((m.start(), rank, m.end(), kind) for rank, (kind, (pattern, valid)) in enumerate(rules.items())
+                  for m in re.finditer(pattern, text) if valid(m[0], re.sub("[^0-9]", "", m[0])))
+
+
+def test_exact_spans_match_a_plain_version(spark):
+    # Made-up pieces of addresses and numbers in random order, up to some thousand in a text.
+    draw = random.Random(11)
+    pieces = ["a.b@example.org", "x@y", "10.0.0.1", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112",
+              "+1 (212) 555-0100", "+12", "é", "😀", "key", "a1b2c3d4e5", "@", ".", "-", "12345678901234567890", "\n"]
+    texts = ["".join(draw.choice(pieces) + draw.choice(["", " ", " ", ", "]) for _ in range(n))
+             for n in [*range(60), 300, 3_000]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    candidate = privacy.matches(F.col("text"), privacy.CANDIDATE, privacy.CONTEXT)
+    for r in docs.select("text", privacy.exact_spans(F.col("text")).alias("spans"), candidate.alias("candidates")).collect():
+        assert [tuple(s) for s in r.spans] == plain_spans(r.text)
+        for c in r.candidates:
+            assert (c.value, c.before) == (r.text[c.start : c.end], r.text[max(0, c.start - privacy.CONTEXT) : c.start])
+
+
+def test_private_data_in_a_text_full_of_numbers(spark):
+    text = " ".join(f"{i} 10.0.{i % 256}.1" for i in range(50_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    assert privacy.find_private_data(docs).select(F.size("base")).first()[0] == 50_000
+    assert time.monotonic() - started < 60
+
+
+def test_pipeline_stages_keep_columns(spark, odd_docs, no_docs, tmp_path):
     import corpus_pipeline
 
     docs = spark.createDataFrame([tuple(r)[:5] for r in odd_docs.collect()], COLUMNS)
+    own = {"score": F.lit(7.0), "lang_share": F.lit("mine"), "n_lines": F.lit(-1), "n_dropped": F.lit(-2)}
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, prose(2, 60))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    kept = docs
+    kept, none = docs.withColumns(own), no_docs.withColumns(own)
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, kept, str(tmp_path))
-        assert kept.columns == docs.columns
+        kept, none = stage(spark, kept, str(tmp_path)), stage(spark, none, str(tmp_path))
+        assert kept.columns == none.columns == [*docs.columns, *own] and none.count() == 0
+    assert {tuple(r) for r in kept.select(*own).collect()} == {(7.0, "mine", -1, -2)}
     ids = {r.doc_id for r in kept.collect()}
     assert not ids & {0, 1, 2, 7} and {5, 8} <= ids  # no words, a benchmark item; clean texts
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= ids
