@@ -6,7 +6,7 @@ a DataFrame; between stages the documents are written, so each starts from a tab
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksync.llm import benchmarks, language, lines, mixing, near_duplicates
@@ -16,18 +16,25 @@ from marksync.llm.tables import documents, written
 LEAST_LANGUAGE_SHARE = 0.25
 
 
+def _whole_rows(docs: DataFrame) -> Column:
+    """All columns as one, so that those an operator adds can't replace any of the table's own."""
+    return F.struct(*docs.columns).alias("whole_row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that read like no known language."""
     model = language.learn_languages(docs)
-    judged = language.identify_languages(docs, model)
-    return judged.where((F.col("lang_pred") != "und") & (F.col("lang_share") >= LEAST_LANGUAGE_SHARE)).select(
-        *docs.columns)
+    judged = language.identify_languages(docs.select("text", _whole_rows(docs)), model)
+    return (judged.where((F.col("lang_pred") != "und") & (F.col("lang_share") >= LEAST_LANGUAGE_SHARE))
+            .select("whole_row.*"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that an earlier document holds; documents stay, even without text."""
-    return (lines.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    cleaned = lines.drop_repeated_lines(docs.select("doc_id", "text", _whole_rows(docs)))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return cleaned.select(*[new.get(c, F.col("whole_row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
