@@ -119,15 +119,27 @@ def test_signatures_estimate_weighted_similarity():
     assert sum((r[0] == r[1]).mean() for r in rows) / 60 == pytest.approx(true, abs=0.03)
 
 
-def test_fingerprint_search_finds_all_within_radius(spark, odd_docs, no_docs):
+def test_fingerprint_search_finds_edited_copies(spark):
     draw = random.Random(3)
-    base = [draw.getrandbits(128) for _ in range(10)]
-    held = [(i, f"{base[i % 10] ^ sum(1 << b for b in draw.sample(range(128), i % 6)):032x}") for i in range(80)]
-    stored = spark.createDataFrame(held, "doc_id long, fingerprint string")
-    got = {(r.query_fingerprint, r.fingerprint): r.distance
-           for r in fingerprints.within_radius(stored, stored, 3).collect()}
-    want = {(a, b): n for _, a in held for _, b in held if (n := (int(a, 16) ^ int(b, 16)).bit_count()) <= 3}
-    assert got == want
+    base = [prose(i, 300).split() for i in range(40)]
+    texts = [" ".join(b) for b in base]
+    for i in range(1_200):  # half of the copies belong to one text
+        words = list(base[i % 40 if i % 2 else 0])
+        for at in draw.sample(range(300), draw.randrange(12)):
+            words[at] = "changed"
+        texts.append(" ".join(words))
+    held = fingerprints.fingerprints(texts)
+    stored = spark.createDataFrame([(f,) for f in held], "fingerprint string")
+    asked = stored.where(F.col("fingerprint").isin(held[::25]))
+    values = [int(f, 16) for f in held]
+    want = {f: sum((int(f, 16) ^ v).bit_count() <= fingerprints.RADIUS for v in values) for f in held[::25]}
+    for at_once in (1 << 17, 10):
+        got = {r.fingerprint: r.n_alike for r in fingerprints.count_within_radius(asked, stored, at_once=at_once).collect()}
+        assert got.keys() == want.keys() and all(got[f] <= want[f] for f in want)
+        assert sum(got.values()) >= 0.95 * sum(want.values())
+
+
+def test_fingerprints_of_edited_texts(odd_docs, no_docs):
     texts = [(r.doc_id, r.text or "") for r in odd_docs.orderBy(F.desc("doc_id")).collect()]
     for r in fingerprints.compare_with_edits(odd_docs).collect():
         at = [i for i, _ in texts].index(r.doc_id)
@@ -135,6 +147,9 @@ def test_fingerprint_search_finds_all_within_radius(spark, odd_docs, no_docs):
         cut = len(text) // 3
         edited = text[: len(text) - cut] + following[:cut]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        own, changed, other = (int(f, 16) for f in fingerprints.fingerprints([text, edited, following]))
+        assert (r.near_edited, r.near_next) == (1 - (own ^ changed).bit_count() / 128, 1 - (own ^ other).bit_count() / 128)
+        assert r.n_alike == (3 if r.doc_id == 0 else None)  # the three texts without words
     assert fingerprints.compare_with_edits(no_docs).count() == 0
 
 
