@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marksync.functions.dates import parse_window
-from marksync.plans import (catchup, customers, feeds, master, monitoring, planning, receipts, repairs, staging, stock,
+from marksync.plans import (catchup, checked_loads, customers, feeds, master, monitoring, planning, receipts, repairs, staging, stock,
                             sync, valuation)
 from marksync.schemas import MOVEMENT_DAILY, PRODUCTION_DAILY, STORE_SALES_DAILY
 from marksync.session import run_folder
@@ -149,6 +149,13 @@ def run_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.run_backfill_requests(_tables(spark, folder), targets)
 
 
+def load_checked_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load checked receipt lines into empty targets; return those kept in quarantine."""
+    root = run_folder(spark, "checked")
+    quarantine = Target(spark, f"{root}/quarantine", checked_loads.QUARANTINE)
+    return checked_loads.load_checked_receipts(_tables(spark, folder), sync.default_targets(spark, root), quarantine)
+
+
 # -- receipt reports --------------------------------------------------------------
 
 def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,6 +252,10 @@ def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return planning.items_bought_together(_tables(spark, folder))
 
 
+def forecast_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.forecast_store_sales(_tables(spark, folder))
+
+
 def upload_delay_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return planning.upload_delay_by_store(_tables(spark, folder))
 

@@ -1,4 +1,4 @@
-"""Distinct loyalty cards over any period, from stored daily summaries.
+"""Loyalty cards: distinct cards over any period from stored daily summaries, and cards that expire.
 
 Distinct counts of days can't be added up.  Sketches can be merged: one of bounded size is
 stored per site and day, and every longer period is derived from these alone.
@@ -6,12 +6,19 @@ stored per site and day, and every longer period is derived from these alone.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marksync.functions.text import normalise_card
-from marksync.sources.tables import Tables
+from marksync.plans.repairs import TARGET_OF
+from marksync.schemas import ALL_RECEIPT_COLUMNS
+from marksync.session import shared_root
+from marksync.sources.tables import SITES, Tables
 from marksync.sources.targets import Target
 
 #: Base-2 logarithm of a sketch's registers: at most 16 KB each, and a standard error below 1%.
@@ -46,3 +53,30 @@ SELECT site, period, CAST(date_trunc(period, sale_date) AS DATE) AS first_day,
        CAST(count(DISTINCT nullif(upper(trim(loyalty_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '')) AS DOUBLE) AS cards
 FROM receipt_line, (VALUES ('week'), ('month')) AS p(period) WHERE sale_date IS NOT NULL GROUP BY ALL
 """
+
+
+def expire_loyalty_cards(targets: Mapping[str, Target], as_of: dt.date, keep_days: int = 60) -> DataFrame:
+    """Erase cards last used more than ``keep_days`` before ``as_of``; return the lines of both targets.
+
+    Use at one site keeps a card at the other, and a card without any date stays.  Each
+    target that holds an expired card is rewritten and published at once; a second run, also
+    after a stop between the two, only rewrites what is left to do.
+    """
+    held = {site: targets[TARGET_OF[site]] for site in SITES}
+    shared_root(held[SITES[0]].spark)
+    card = normalise_card(F.col("loyalty_id"))
+    used = functools.reduce(DataFrame.union, [
+        target.read().select(card.alias("card"), "sale_date", F.lit(site).alias("site")) for site, target in held.items()])
+    expired = (used.where("card IS NOT NULL").groupBy("card")
+               .agg(F.max("sale_date").alias("last_day"), *[F.max(F.col("site") == site).alias(site) for site in SITES])
+               .where(F.col("last_day") < F.lit(as_of - dt.timedelta(days=keep_days))).checkpoint())
+    for site, target in held.items():
+        own = expired.where(F.col(site)).select("card", F.lit(True).alias("expired"))
+        if own.isEmpty():
+            continue
+        # Most lines have no card: each gets a key of its own, which no card equals, to spread them.
+        key = F.coalesce(card, F.concat(F.lit(" "), F.col("trx_id").cast("string")))
+        lines = target.read().withColumn("card", key).join(own, "card", "left")
+        target.replace(lines.withColumn("loyalty_id", F.when(F.col("expired").isNull(), F.col("loyalty_id"))))
+    return functools.reduce(DataFrame.union, [
+        target.read().withColumn("site", F.lit(site)).select(*ALL_RECEIPT_COLUMNS) for site, target in held.items()])

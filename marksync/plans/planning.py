@@ -1,4 +1,4 @@
-"""Monthly and planning reports: category tree, product flow, upload delays and items bought together.
+"""Monthly and planning reports: category tree, product flow, upload delays, items bought together, sales forecasts.
 
 Receipt lines are reduced to one row per month and item (or to the few columns a
 report needs) before they meet other tables.
@@ -6,6 +6,8 @@ report needs) before they meet other tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from marksync.sources.tables import Tables
 #: Column of the product flow report that each type of stock document adds to.
 FLOWS = {"BEVGYAR": "produced", "SZALLITO": "delivered", "SELEJT": "scrapped"}
 
+#: Weeks that a sales forecast looks back, the weight of a week against the next, and that of a store's usual day.
+FORECAST_WEEKS, WEEK_WEIGHT, USUAL_DAY_WEIGHT = 11, 0.8, 3.0
+
 
 def _month(day: Column) -> Column:
     return F.trunc(F.to_date(day), "month")
@@ -191,3 +196,33 @@ FROM pairs p JOIN totals t ON t.site = p.site JOIN items a ON a.site = p.site AN
 JOIN items b ON b.site = p.site AND b.item = p.item_b
 WHERE p.baskets / t.total >= 0.001 AND p.baskets * t.total > a.n * b.n
 """
+
+
+def forecast_store_sales(t: Tables, last_day: dt.date = dt.date(2026, 12, 17)) -> DataFrame:
+    """Expected gross sales of each store on the 14 days after ``last_day``.
+
+    The forecast is the mean of the same weekday in the ``FORECAST_WEEKS`` weeks before, in which
+    a week counts ``WEEK_WEIGHT`` times as much as the one after it.  It leans on the store's
+    usual day as if that had been seen ``USUAL_DAY_WEIGHT`` more times, so a single odd day or
+    a new store's missing weekdays matter little.  Days without lines count as 0 from the
+    store's first day on.
+    """
+    store = ["site", "store_code"]
+    first_day = last_day - dt.timedelta(days=7 * FORECAST_WEEKS)
+    recent = t.receipt_line.where(F.col("store_code").isNotNull() & F.col("sale_date").between(F.lit(first_day), F.lit(last_day)))
+    ago = F.datediff(F.lit(last_day), "sale_date")
+    weighted = F.coalesce("gross_actual_value", F.lit(0)).cast("double") * F.pow(F.lit(WEEK_WEIGHT), F.floor(ago / 7))
+    sums = [F.sum(F.when(ago % 7 == day, weighted).otherwise(0.0)) for day in range(7)]
+    history = (distinct_lines(recent, t.receipts_distinct).groupBy(*store)
+               .agg(F.array(*sums).alias("sums"), F.max(ago).alias("oldest")))
+    # The weights of all weeks since the first day, as a geometric series.
+    weeks = [F.floor((F.col("oldest") - day) / 7) + 1 for day in range(7)]
+    weights = F.array(*[(1 - F.pow(F.lit(WEEK_WEIGHT), n)) / (1 - WEEK_WEIGHT) for n in weeks])
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(14))).alias("ahead")
+    weekday = (14 - F.col("ahead")) % 7
+    expected = ((F.get("sums", weekday) + USUAL_DAY_WEIGHT * F.col("usual"))
+                / (F.get("weights", weekday) + USUAL_DAY_WEIGHT))
+    return (history.withColumn("weights", weights).withColumn("usual", total(F.col("sums")) / total(F.col("weights")))
+            .select("*", ahead).select(*store, F.date_add(F.lit(last_day), F.col("ahead")).alias("day"),
+                                       F.greatest(expected, F.lit(0.0)).alias("forecast")))
