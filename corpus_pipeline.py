@@ -16,25 +16,28 @@ from marksync.llm.tables import documents, written
 LEAST_LANGUAGE_SHARE = 0.25
 
 
-def _whole_rows(docs: DataFrame) -> Column:
-    """All columns as one, so that those an operator adds can't replace any of the table's own."""
-    return F.struct(*docs.columns).alias("whole_row")
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, and all others as one, so that those it adds replace none of them."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("others"))
+
+
+def _unpacked(columns: list[str], new: dict[str, Column]) -> list[Column]:
+    return [new.get(c, F.col("others")[c]).alias(c) for c in columns]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that read like no known language."""
     model = language.learn_languages(docs)
-    judged = language.identify_languages(docs.select("text", _whole_rows(docs)), model)
+    judged = language.identify_languages(_packed(docs, "text"), model)
     return (judged.where((F.col("lang_pred") != "und") & (F.col("lang_share") >= LEAST_LANGUAGE_SHARE))
-            .select("whole_row.*"))
+            .select(*_unpacked(docs.columns, {"text": F.col("text")})))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that an earlier document holds; documents stay, even without text."""
-    cleaned = lines.drop_repeated_lines(docs.select("doc_id", "text", _whole_rows(docs)))
+    cleaned = lines.drop_repeated_lines(_packed(docs, "doc_id", "text"))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    new = {"text": F.col("text"), "n_chars": n_chars}
-    return cleaned.select(*[new.get(c, F.col("whole_row")[c]).alias(c) for c in docs.columns])
+    return cleaned.select(*_unpacked(docs.columns, {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
