@@ -1,6 +1,7 @@
 """Product history, prices, similar names, cards and monitoring: reference SQL and hand-worked rows."""
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 import pytest
@@ -79,6 +80,20 @@ def test_last_price_is_of_an_earlier_day(spark):
                    3: (_after(2), D("7.00"), D("14.00000")), 4: (None, None, None)}
 
 
+def test_few_pairs_of_names_are_compared_in_full(spark):
+    draw = random.Random(3)
+    # Names made up for the test from few syllables, so that nearly all have groups in common.
+    syllables = ["ka", "ta", "ven", "gu", "szi", "mo", "pa", "cse", "ri", "lor"]
+    names = sorted({" ".join("".join(draw.choices(syllables, k=4)) for _ in range(2)) for _ in range(1500)})
+    groups = [{name[i : i + 3] for i in range(len(name) - 2)} for name in names]
+    similar = {(a, b) for b in range(len(names)) for a in range(b)
+               if len(groups[a] & groups[b]) >= 0.6 * len(groups[a] | groups[b])}
+    rows = spark.createDataFrame([(i, name, "") for i, name in enumerate(names)], "no long, name string, digits string")
+    close = {tuple(row) for row in similar_names.close_names(rows, 0.6).collect()}
+    assert similar and similar <= close
+    assert len(close) < len(names) ** 2 / 50
+
+
 def test_similar_names_keep_pack_sizes_apart(spark):
     names = ["Green  tea 100 g", "green teas 100 g", "Green tea 200 g", "Ab", " aB\t", None, " ", "Café bar", "CAFÉ BAR"]
     product = spark.createDataFrame(list(enumerate(names)), "id long, name string")
