@@ -142,6 +142,16 @@ def test_unlogged_lines_are_reported_once(spark, tmp_path):
         assert sorted(r.trx_id for r in rows.collect()) == [1, 2]
 
 
+def test_streams_keep_their_state_on_disk(spark, tmp_path):
+    spark.createDataFrame([_line(i, _after(i)) for i in range(3)], RECEIPT_LINE).write.parquet(f"{tmp_path}/receipt_line.parquet")
+    spark.createDataFrame([(0, "main", None)], RECEIPT_UPLOAD).write.parquet(f"{tmp_path}/receipt_upload.parquet")
+    before = spark.conf.get(rollups.STATE_STORE, None)
+    uploads.stream_unlogged_lines(spark, str(tmp_path), Target(spark, f"{tmp_path}/out", uploads.UNLOGGED_LINES), f"{tmp_path}/checkpoint")
+    state = {path.suffix for path in (tmp_path / "checkpoint" / "state").rglob("*.*") if not path.name.startswith(".")}
+    assert ".changelog" in state and ".delta" not in state  # state in memory is saved as .delta files
+    assert spark.conf.get(rollups.STATE_STORE, None) == before
+
+
 def test_backlog_is_read_in_steps(spark, tmp_path):
     for i in range(3):
         spark.createDataFrame([_line(i, _after(10 * i))], RECEIPT_LINE).write.mode("append").parquet(f"{tmp_path}/receipt_line.parquet")
