@@ -23,9 +23,6 @@ from marksync.llm.tables import written
 BITS = 128
 #: Bits in which texts that share 80% of their terms differ, on average.
 RADIUS = 20
-#: Blocks of 4 bits that lead a table, and the number of tables.
-LEAD, TABLES = 5, 96
-PAIRS_AT_ONCE = 1 << 21
 _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
 
@@ -68,52 +65,19 @@ def likeness(a: Column, b: Column) -> Column:
     return F.lit(1.0) - hamming(a, b) / F.lit(float(BITS))
 
 
-class BlockTables:
-    """Fingerprints in permuted tables, to count which are near others.
+def count_near(held: np.ndarray, fps: np.ndarray, n: np.ndarray, radius: int) -> np.ndarray:
+    """For each row of ``held``, the sum of ``n`` over all rows of ``fps`` within ``radius`` bits.
 
-    A fingerprint is cut into 32 blocks of 4 bits, and each table is sorted by a choice of
-    ``LEAD`` blocks.  Two fingerprints ``RADIUS`` bits apart share the lead of at least one
-    table in 19 of 20 cases, nearer ones more often.
+    Both hold one row of 16 bytes for each fingerprint.  Every pair is compared, but only few
+    go beyond the first half of the bits.
     """
-
-    def __init__(self, held: np.ndarray):
-        """``held``: one row of 16 bytes for each fingerprint."""
-        self.words = held.view(np.uint64)
-        draw = np.random.default_rng(1)
-        self.leads = [draw.permutation(BITS // 4)[:LEAD] for _ in range(TABLES)]
-        self.tables = []
-        for keys in self.keys_of(held):
-            order = np.argsort(keys, kind="stable").astype(np.int32)
-            self.tables.append((keys[order], order))
-
-    def keys_of(self, fps: np.ndarray) -> Iterator[np.ndarray]:
-        blocks = np.concatenate([fps >> 4, fps & 15], axis=1).T.astype(np.uint32)
-        for lead in self.leads:
-            yield sum(blocks[at] << np.uint32(4 * k) for k, at in enumerate(lead))
-
-    def count_near(self, fps: np.ndarray, n: np.ndarray, radius: int) -> np.ndarray:
-        """For each held fingerprint, the sum of ``n`` over those of ``fps`` within ``radius`` bits."""
-        found = np.zeros(len(self.words), np.int64)
-        places = [(np.searchsorted(keys, own), np.searchsorted(keys, own, "right"))
-                  for own, (keys, _) in zip(self.keys_of(fps), self.tables, strict=True)]
-        candidates = sum(end - start for start, end in places)
-        words = fps.view(np.uint64)
-        # Where the tables name more candidates than there are fingerprints, each is compared once instead.
-        crowded = candidates > len(self.words)
-        for at in np.flatnonzero(crowded):
-            found[np.bitwise_count(self.words ^ words[at]).sum(axis=1) <= radius] += n[at]
-        rest = np.flatnonzero(~crowded & (candidates > 0))
-        groups = np.cumsum(candidates[rest]) // PAIRS_AT_ONCE
-        for rows in np.split(rest, np.flatnonzero(np.diff(groups)) + 1):
-            pairs = []
-            for (start, end), (_, order) in zip(places, self.tables, strict=True):
-                size = (end - start)[rows]
-                within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                pairs.append(np.repeat(rows, size) * len(found) + order[np.repeat(start[rows], size) + within])
-            row, held = np.divmod(np.unique(np.concatenate(pairs)), len(found))
-            near = np.bitwise_count(self.words[held] ^ words[row]).sum(axis=1) <= radius
-            np.add.at(found, held[near], n[row[near]])
-        return found
+    found = np.zeros(len(held), np.int64)
+    first, second = np.ascontiguousarray(held.view(np.uint64).T)
+    for (own_first, own_second), times in zip(fps.view(np.uint64), n, strict=True):
+        bits = np.bitwise_count(first ^ own_first)
+        at = np.flatnonzero(bits <= radius)
+        found[at[bits[at] + np.bitwise_count(second[at] ^ own_second) <= radius]] += times
+    return found
 
 
 def as_bytes(fps: Iterable[str]) -> np.ndarray:
@@ -141,13 +105,12 @@ def count_within_radius(queries: DataFrame, stored: DataFrame, radius: int = RAD
 
 def _counted_near(asked: Broadcast[np.ndarray], stored: DataFrame, radius: int) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables, total = None, 0
+        total = np.zeros(len(asked.value), np.int64)
         for batch in batches:
             fps, n = np.unique(batch["fingerprint"].to_numpy(str), return_counts=True)
-            tables = tables or BlockTables(asked.value)
-            total = total + tables.count_near(as_bytes(fps), n, radius)
-        if tables:
-            at = np.flatnonzero(total)
+            total += count_near(asked.value, as_bytes(fps), n, radius)
+        at = np.flatnonzero(total)
+        if len(at):
             yield pd.DataFrame({"fingerprint": [asked.value[i].tobytes().hex() for i in at], "n_alike": total[at]})
 
     return stored.select("fingerprint").mapInPandas(count, "fingerprint string, n_alike long")

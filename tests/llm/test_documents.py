@@ -135,8 +135,7 @@ def test_fingerprint_search_finds_edited_copies(spark):
     want = {f: sum((int(f, 16) ^ v).bit_count() <= fingerprints.RADIUS for v in values) for f in held[::25]}
     for at_once in (1 << 17, 10):
         got = {r.fingerprint: r.n_alike for r in fingerprints.count_within_radius(asked, stored, at_once=at_once).collect()}
-        assert got.keys() == want.keys() and all(got[f] <= want[f] for f in want)
-        assert sum(got.values()) >= 0.95 * sum(want.values())
+        assert got == want
 
 
 def test_fingerprints_of_edited_texts(odd_docs, no_docs):
