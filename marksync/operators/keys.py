@@ -36,6 +36,15 @@ def consecutive_ids(df: DataFrame, id_col: str, group_col: str, order_cols: Sequ
     ).drop("_offset")
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows with exact copies collapsed, NULL equal to NULL.
+
+    Rows are dealt out by all columns first.  A task then holds the distinct rows of one shuffle
+    partition, and not those of a whole split of the input, in which rarely any two are equal.
+    """
+    return df.repartition(*df.columns).distinct()
+
+
 def append_new_keys(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key the target lacks, one row per key.
 

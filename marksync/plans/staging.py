@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.operators.keys import append_new_keys
+from marksync.operators.keys import append_new_keys, distinct_rows
 from marksync.schemas import CATEGORY, STOCK_DOC
 from marksync.session import run_folder
 from marksync.sources.stage import publish_kept, read_csv_stage, write_csv_stage
@@ -41,7 +41,7 @@ def dedupe_target(target: Target) -> DataFrame:
     Rows sharing a trx_id but differing anywhere all stay.  Running it again
     writes an identical version.
     """
-    target.replace(target.read().distinct())
+    target.replace(distinct_rows(target.read()))
     return target.read()
 
 

@@ -1,9 +1,11 @@
 """Receipt reports compared with reference SQL on DuckDB, on clean and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marksync import jobs
-from marksync.plans import planning, receipts
+from marksync.plans import planning, receipts, staging
+from marksync.sources.targets import Target
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -56,3 +58,18 @@ def test_categories_above_climb_links_that_form_a_loop(spark):
     parents = spark.createDataFrame([(1, 2), (2, 3), (3, 2), (5, 9)], "category_id long, parent_id long")
     above = planning.categories_above(starts, parents).collect()
     assert sorted(map(tuple, above)) == [(1, 1), (1, 2), (1, 3), (5, 5), (5, 9)]
+
+
+def _gathers_before_shuffle(df) -> bool:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "HashAggregate" in plan[plan.rindex("Exchange"):]
+
+
+def test_dedupe_deals_out_rows_before_a_task_gathers_them(spark, tmp_path, monkeypatch):
+    rows = spark.range(20).select((F.col("id") % 10).alias("trx_id"), F.lit(None).cast("string").alias("store_code"))
+    target = Target(spark, str(tmp_path / "target"), rows.schema)
+    target.append(rows)
+    replace, written = Target.replace, []
+    monkeypatch.setattr(Target, "replace", lambda self, df: (written.append(df), replace(self, df)))
+    assert sorted(r.trx_id for r in staging.dedupe_target(target).collect()) == list(range(10))
+    assert not _gathers_before_shuffle(written[0])
