@@ -2,7 +2,7 @@
 
 Re-sent uploads leave exact copies of lines in the source, so most reports
 first reduce the lines to distinct rows (``distinct_lines``); that is one
-shuffle of whole rows, pre-aggregated on the map side.  Counts of distinct
+shuffle of whole rows, after which copies are dropped.  Counts of distinct
 things (receipts, items, days) are computed in two aggregation levels: first
 per (group, thing), then per group.  That keeps every step a partial plus final
 aggregate, so a hot store, day or item is combined before it is shuffled, and
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from marksync.functions.text import normalise_card
 from marksync.operators.joins import sized_broadcast
+from marksync.operators.keys import distinct_rows
 from marksync.operators.prefix import prior_max
 from marksync.schemas import ALL_RECEIPT_COLUMNS
 from marksync.sources.tables import Tables
@@ -36,7 +37,7 @@ SUM3 = T.DecimalType(28, 3)
 def distinct_lines(lines: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Lines with exact copies collapsed (all 22 columns, NULL equal to NULL)."""
     lines = lines.select(*ALL_RECEIPT_COLUMNS)
-    return lines if already_distinct else lines.distinct()
+    return lines if already_distinct else distinct_rows(lines)
 
 
 def _lines(t: Tables) -> DataFrame:

@@ -73,3 +73,7 @@ def test_dedupe_deals_out_rows_before_a_task_gathers_them(spark, tmp_path, monke
     monkeypatch.setattr(Target, "replace", lambda self, df: (written.append(df), replace(self, df)))
     assert sorted(r.trx_id for r in staging.dedupe_target(target).collect()) == list(range(10))
     assert not _gathers_before_shuffle(written[0])
+
+
+def test_arithmetic_check_deals_out_lines_before_a_task_gathers_them(spark, odd):
+    assert not _gathers_before_shuffle(jobs.receipt_arithmetic_check(spark, odd))
