@@ -77,3 +77,7 @@ def test_dedupe_deals_out_rows_before_a_task_gathers_them(spark, tmp_path, monke
 
 def test_arithmetic_check_deals_out_lines_before_a_task_gathers_them(spark, odd):
     assert not _gathers_before_shuffle(jobs.receipt_arithmetic_check(spark, odd))
+
+
+def test_forecast_deals_out_lines_before_a_task_gathers_them(spark, odd):
+    assert not _gathers_before_shuffle(jobs.forecast_store_sales(spark, odd))
