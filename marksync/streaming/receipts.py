@@ -29,19 +29,16 @@ SITE_TARGETS = {"main": "receipts", "tobacco": "tobacco_receipts"}
 
 def _append_new_lines(targets: Mapping[str, Target]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for site, name in SITE_TARGETS.items():
-                # A batch stopped between stage and append left its rows in the stage.
-                replay_leftovers(targets[name], "trx_id")
-                lines = batch.where(F.col("site") == site).select(*RECEIPT_COLUMNS)
-                lo, hi = lines.agg(F.min("trx_id"), F.max("trx_id")).first()
-                if lo is None:
-                    continue
-                loaded = targets[name].read().where(F.col("trx_id").between(lo, hi))
-                publish(append_new_keys(lines, loaded, ["trx_id"]), targets[name])
-        finally:
-            batch.unpersist()
+        # Each pass reads the batch's files again, only the columns it needs, so no task holds or reads whole cached parts.
+        for site, name in SITE_TARGETS.items():
+            # A batch stopped between stage and append left its rows in the stage.
+            replay_leftovers(targets[name], "trx_id")
+            lines = batch.where(F.col("site") == site).select(*RECEIPT_COLUMNS)
+            lo, hi = lines.agg(F.min("trx_id"), F.max("trx_id")).first()
+            if lo is None:
+                continue
+            loaded = targets[name].read().where(F.col("trx_id").between(lo, hi))
+            publish(append_new_keys(lines, loaded, ["trx_id"]), targets[name])
     return write
 
 

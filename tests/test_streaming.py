@@ -3,7 +3,9 @@
 import pytest
 
 from marksync import jobs
-from marksync.streaming import rollups
+from marksync.schemas import RECEIPT_LINE, RECEIPT_TARGET
+from marksync.sources.targets import Target
+from marksync.streaming import receipts, rollups
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -18,3 +20,15 @@ CASES = [
 def test_stream_matches_sql(spark, request, data, job, sql):
     folder = request.getfixturevalue(data)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_receipt_stream_holds_no_batch_in_memory(spark, odd, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{odd}/receipt_line.parquet").select(*RECEIPT_LINE.fieldNames())
+    lines.write.parquet(str(tmp_path / "landing"))
+    targets = {name: Target(spark, str(tmp_path / name), RECEIPT_TARGET, name) for name in receipts.SITE_TARGETS.values()}
+    held = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    publish, before, during = receipts.publish, held(), []
+    monkeypatch.setattr(receipts, "publish", lambda rows, target: (publish(rows, target), during.append(held())))
+    loaded = receipts.stream_receipts(spark, str(tmp_path / "landing"), targets, str(tmp_path / "checkpoint"))
+    assert loaded.count() == lines.select("site", "trx_id").distinct().count()
+    assert during and max(during) <= before
