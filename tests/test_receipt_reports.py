@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from marksync import jobs
 from marksync.plans import planning, receipts, staging
+from marksync.schemas import RECEIPT_LINE
+from marksync.sources.tables import Tables
 from marksync.sources.targets import Target
 from tests.conftest import assert_same_rows
 
@@ -60,6 +62,12 @@ def test_categories_above_climb_links_that_form_a_loop(spark):
     assert sorted(map(tuple, above)) == [(1, 1), (1, 2), (1, 3), (5, 5), (5, 9)]
 
 
+def _some_lines(spark) -> Tables:
+    own = {"trx_id": F.col("id"), "site": F.lit("main"), "store_code": F.lit("S1"), "sale_date": F.lit("2026-12-10")}
+    columns = [own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RECEIPT_LINE]
+    return Tables(spark, frames={"receipt_line": spark.range(20).select(*columns)})
+
+
 def _gathers_before_shuffle(df) -> bool:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return "HashAggregate" in plan[plan.rindex("Exchange"):]
@@ -75,9 +83,9 @@ def test_dedupe_deals_out_rows_before_a_task_gathers_them(spark, tmp_path, monke
     assert not _gathers_before_shuffle(written[0])
 
 
-def test_arithmetic_check_deals_out_lines_before_a_task_gathers_them(spark, odd):
-    assert not _gathers_before_shuffle(jobs.receipt_arithmetic_check(spark, odd))
+def test_arithmetic_check_deals_out_lines_before_a_task_gathers_them(spark):
+    assert not _gathers_before_shuffle(receipts.receipt_arithmetic_check(_some_lines(spark)))
 
 
-def test_forecast_deals_out_lines_before_a_task_gathers_them(spark, odd):
-    assert not _gathers_before_shuffle(jobs.forecast_store_sales(spark, odd))
+def test_forecast_deals_out_lines_before_a_task_gathers_them(spark):
+    assert not _gathers_before_shuffle(planning.forecast_store_sales(_some_lines(spark)))
