@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marksync.llm.tables import written
 
 
+#: Ids that a task remembers while it looks for links that close a loop.
+REMEMBERED = 1 << 20
+
+
+def without_loops(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links (a, b) without those whose ends are connected by earlier links of the same task.
+
+    A group of n ids keeps fewer than n links in a task, however many there are.
+    """
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.setdefault(x, x)) != x:
+            above[x] = x = above[up]
+        return x
+
+    for batch in batches:
+        kept = []
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+            kept.append(a != b)
+        yield batch[kept]
+        if len(above) > REMEMBERED:
+            above.clear()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest id that each id of ``links`` (a, b) is connected to: id, root.
 
     Every step takes the smallest root among an id's neighbours and then that root's own
     root, so the number of steps grows with the logarithm of the longest path.
     """
+    links = written(links.select("a", "b").mapInPandas(without_loops, "a long, b long"), "tree-links")
     both = written(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
     roots = written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
     while True:

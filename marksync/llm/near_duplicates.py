@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksync.llm.components import connected
+from marksync.llm.components import connected, without_loops
 from marksync.llm.shingles import counted, groups_of_texts, mixed, shingle_hashes
 from marksync.llm.tables import written
 
@@ -179,7 +179,9 @@ def common_runs(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def links_between_classes(texts: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) of all texts that share a band and are alike, where a band joins several classes.
+    """Links (a, b) between texts that share a band and are alike, where a band joins several classes.
+
+    All such texts are compared; links that only repeat what others of a task connect are left out.
 
     ``texts`` has id, size and bands, ``roots`` the class (root) of linked ids, ``sets`` the
     runs of every text that shares a band.  A large group is cut into parts, and each two
@@ -229,7 +231,7 @@ def links_between_classes(texts: DataFrame, roots: DataFrame, sets: DataFrame, l
             yield compare(pd.concat(held))
 
     return (placed.join(sets, "id").repartition("block").sortWithinPartitions("block")
-            .mapInPandas(link, "a long, b long").distinct())
+            .mapInPandas(lambda batches: without_loops(link(batches)), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:

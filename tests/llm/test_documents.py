@@ -9,10 +9,11 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marksync.llm import (archive, benchmarks, fingerprints, language, lines, mixing, near_duplicates, privacy, quality,
+from marksync.llm import (archive, benchmarks, components, fingerprints, language, lines, mixing, near_duplicates, privacy, quality,
                           scoring)
 from marksync.session import run_folder
 
@@ -283,3 +284,15 @@ def test_pipeline_stages_keep_columns(spark, odd_docs, no_docs, tmp_path):
     ids = {r.doc_id for r in kept.collect()}
     assert not ids & {0, 1, 2, 7} and {5, 8} <= ids  # no words, a benchmark item; clean texts
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= ids
+
+
+def test_links_that_close_loops_are_left_out():
+    group = [(a, b) for a in range(60) for b in range(a)]
+    links = pd.DataFrame(group + [(a + 100, b + 100) for a, b in group], columns=["a", "b"]).sample(frac=1, random_state=1)
+    kept = pd.concat(components.without_loops(iter([links[:1000], links[1000:]])))
+    assert len(kept) == 2 * 59
+    for first in (0, 100):
+        reached = {first}
+        for _ in range(60):
+            reached |= {x for pair in kept.itertuples(index=False) if reached & set(pair) for x in pair}
+        assert reached == set(range(first, first + 60))
