@@ -157,16 +157,19 @@ def count_runs(docs: DataFrame) -> DataFrame:
         held = []
 
         def counts() -> pd.DataFrame:
-            runs, learned = (np.concatenate(x) for x in zip(*held, strict=True))
-            found, which = np.unique(runs, return_inverse=True)
-            return pd.DataFrame({"run": found, "n": np.bincount(which, learned, minlength=len(found)).astype(np.int64)})
+            marked = np.concatenate(held)
+            marked.sort()
+            runs = marked >> 1
+            new = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+            return pd.DataFrame({"run": runs[new], "n": np.add.reduceat(marked & 1, new)})
 
         for batch in batches:
             for first, texts in groups_of_texts(batch["text"]):
                 runs, _ = byte_runs(texts)
                 learned = ~batch["held_out"].to_numpy(bool)[first : first + len(texts)]
-                held.append((runs, np.repeat(learned, [len(t) + 1 for t in texts])))
-                if sum(len(x) for x, _ in held) > 8 << 20:
+                # The lowest bit tells whether the run counts.
+                held.append(runs << 1 | np.repeat(learned, [len(t) + 1 for t in texts]))
+                if sum(map(len, held)) > 8 << 20:
                     yield counts()
                     held.clear()
         if held:
@@ -203,18 +206,39 @@ def rate_runs(runs: DataFrame) -> DataFrame:
 
 
 class Held:
-    """Values of the most frequent keys; ``is_all`` tells whether there are no others."""
+    """Values of the most frequent keys, in a hash table; ``is_all`` tells whether there are no others."""
 
     def __init__(self, table: DataFrame, key: str, value: str, limit: int) -> None:
         rows, self.is_all = most_frequent(table, limit)
-        rows = rows.select(key, F.col(value).cast("double")).toArrow().sort_by(key)
+        rows = rows.select(key, F.col(value).cast("double")).toArrow()
         self.keys, self.values = rows[0].to_numpy(), rows[1].to_numpy()
+        # At most half of the slots are taken; a key whose slot is taken goes to the next free one.
+        self.bits = max(1, (2 * len(self.keys)).bit_length())
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        waiting, at = np.arange(len(self.keys), dtype=np.int32), self.first_slot(self.keys)
+        while len(waiting):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = waiting[free]
+            left = self.slots[at] != waiting
+            waiting, at = waiting[left], (at[left] + 1) % len(self.slots)
+
+    def first_slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key, 0 for others, and which keys must be looked up elsewhere."""
-        at, known = find(self.keys, keys)
-        values = np.where(known, self.values[at], 0.0) if len(self.keys) else np.zeros(len(keys))
-        return values, np.zeros(len(keys), bool) if self.is_all else ~known
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.full(len(keys), not self.is_all)
+        at = self.first_slot(keys)
+        place = self.slots[at]
+        # An empty slot, -1, stands for the last key, which is never the one looked for.
+        waiting = np.flatnonzero((self.keys[place] != keys) & (place >= 0))
+        while len(waiting):
+            at[waiting] = (at[waiting] + 1) % len(self.slots)
+            place[waiting] = self.slots[at[waiting]]
+            waiting = waiting[(self.keys[place[waiting]] != keys[waiting]) & (place[waiting] >= 0)]
+        known = place >= 0
+        return np.where(known, self.values[place], 0.0), np.zeros(len(keys), bool) if self.is_all else ~known
 
 
 def score_texts(docs: DataFrame, held: int = HELD) -> DataFrame:

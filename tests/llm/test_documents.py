@@ -296,3 +296,16 @@ def test_links_that_close_loops_are_left_out():
         for _ in range(60):
             reached |= {x for pair in kept.itertuples(index=False) if reached & set(pair) for x in pair}
         assert reached == set(range(first, first + 60))
+
+
+@pytest.mark.parametrize("limit", [0, 1, 3000, 10_000])
+def test_held_values_are_those_of_the_table(spark, limit):
+    table = spark.range(-2000, 2000).select((F.col("id") * 1_048_576).alias("run"), F.abs("id").alias("n"), F.col("id").alias("value"))
+    held = scoring.Held(table, "run", "value", limit)
+    asked = np.arange(-2100, 2100) * 1_048_576
+    values, others = held.look_up(asked)
+    known = dict(zip(held.keys.tolist(), held.values.tolist(), strict=True))
+    assert len(known) <= limit and held.is_all == (limit == 10_000)
+    assert all(value == key / 1_048_576 for key, value in known.items())
+    assert values.tolist() == [known.get(key, 0.0) for key in asked.tolist()]
+    assert others.tolist() == [not held.is_all and key not in known for key in asked.tolist()]
