@@ -16,9 +16,10 @@ REMEMBERED = 1 << 20
 
 
 def without_loops(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links (a, b) without those whose ends are connected by earlier links of the same task.
+    """Links (a, b), a < b, that connect the same ids as those of ``batches``, without loops.
 
-    A group of n ids keeps fewer than n links in a task, however many there are.
+    A group of n ids keeps fewer than n links in a task, however many there are, and each of
+    its ids is linked with one smaller id at most.
     """
     above: dict[int, int] = {}
 
@@ -30,31 +31,47 @@ def without_loops(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         kept = []
         for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
-            a, b = top(a), top(b)
-            above[max(a, b)] = min(a, b)
-            kept.append(a != b)
-        yield batch[kept]
+            a, b = sorted((top(a), top(b)))
+            if a != b:
+                above[b] = a
+                kept.append((a, b))
+        yield pd.DataFrame(kept, columns=["a", "b"], dtype="int64")
         if len(above) > REMEMBERED:
             above.clear()
 
 
+def followed(steps: DataFrame) -> DataFrame:
+    """The last id that ``steps`` (id, root) lead to from each id; a last id leads to itself."""
+    while True:
+        further = steps.select(F.col("id").alias("up"), F.col("root").alias("top"))
+        jumped = written(steps.join(further, F.col("root") == F.col("up"))
+                         .select("id", F.col("root").alias("before"), F.col("top").alias("root")), "steps")
+        steps = jumped.select("id", "root")
+        if jumped.where("before <> root").isEmpty():
+            return steps
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest id that each id of ``links`` (a, b) is connected to: id, root.
 
-    Every step takes the smallest root among an id's neighbours and then that root's own
-    root, so the number of steps grows with the logarithm of the longest path.
+    Every id steps to the smallest id linked with it, and on from there to the last one.
+    Links within such a group are then done with, and the others link the groups, so that
+    each round has fewer links than the one before.
     """
-    links = written(links.select("a", "b").mapInPandas(without_loops, "a long, b long"), "tree-links")
-    both = written(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    roots = written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
+    roots = None
     while True:
-        near = (both.join(roots, F.col("b") == F.col("id")).groupBy("a").agg(F.min("root").alias("near")))
-        stepped = roots.join(near, F.col("id") == F.col("a")).select(
-            "id", F.col("root").alias("before"), F.least("root", "near").alias("root"))
-        stepped = written(stepped, "steps")
-        above = stepped.select(F.col("id").alias("up"), F.col("root").alias("top"))
-        jumped = written(stepped.join(above, F.col("root") == F.col("up"))
-                         .select("id", "before", F.least("root", "top").alias("root")), "roots")
-        if jumped.where("before <> root").isEmpty():
-            return jumped.select("id", "root")
-        roots = jumped.select("id", "root")
+        links = written(links.select("a", "b").mapInPandas(without_loops, "a long, b long").distinct(), "links")
+        if roots is not None and links.isEmpty():
+            return roots
+        both = links.union(links.select("b", "a"))
+        groups = followed(written(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots"))
+        for side in ("a", "b"):
+            own = groups.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
+            links = links.join(own, side)
+        links = links.where("root_a <> root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        if roots is None:
+            roots = groups
+        else:
+            further = groups.select(F.col("id").alias("up"), F.col("root").alias("top"))
+            roots = written(roots.join(further, F.col("root") == F.col("up"), "left")
+                            .select("id", F.coalesce("top", "root").alias("root")), "roots")

@@ -234,6 +234,13 @@ def links_between_classes(texts: DataFrame, roots: DataFrame, sets: DataFrame, l
             .mapInPandas(lambda batches: without_loops(link(batches)), "a long, b long").distinct())
 
 
+def joined_classes(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The classes (id, root) after ``links`` (a, b) are added; one link for each id stands for the earlier ones."""
+    if roots is not None:
+        links = links.union(roots.where("id <> root").select("root", "id"))
+    return connected(links)
+
+
 def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The class of each document of ``docs`` (doc_id, text): doc_id, class_id.
 
@@ -256,7 +263,7 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     signed = written(signed_texts(docs), "signatures")
     texts = written(signed.groupBy("words").agg(F.min("doc_id").alias("id"), F.max("size").alias("size"),
                                                  F.first("bands").alias("bands")), "texts")
-    sets, links, roots = None, None, None
+    sets, roots = None, None
     for distances in ROUNDS:
         pairs = neighbours(texts, distances)
         if sets is None:
@@ -272,12 +279,10 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
         found = (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("runs_a")), "a")
                  .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("runs_b")), "b")
                  .where(similarity("runs_a", "runs_b") >= least).select("a", "b"))
-        found = written(found, "near-links")
-        links = found if links is None else links.union(found)
-        roots = connected(links)
+        roots = joined_classes(roots, written(found, "near-links"))
     found = written(links_between_classes(texts, roots, sets, least), "near-links")
     if not found.isEmpty():
-        roots = connected(links.union(found))
+        roots = joined_classes(roots, found)
     classes = texts.join(roots.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select(
         "words", F.coalesce("root", "id").alias("class_id"))
     return signed.select("doc_id", "words").join(written(classes, "classes"), "words").select("doc_id", "class_id")

@@ -291,6 +291,7 @@ def test_links_that_close_loops_are_left_out():
     links = pd.DataFrame(group + [(a + 100, b + 100) for a, b in group], columns=["a", "b"]).sample(frac=1, random_state=1)
     kept = pd.concat(components.without_loops(iter([links[:1000], links[1000:]])))
     assert len(kept) == 2 * 59
+    assert kept["b"].is_unique and (kept["a"] < kept["b"]).all()
     for first in (0, 100):
         reached = {first}
         for _ in range(60):
@@ -309,3 +310,21 @@ def test_held_values_are_those_of_the_table(spark, limit):
     assert all(value == key / 1_048_576 for key, value in known.items())
     assert values.tolist() == [known.get(key, 0.0) for key in asked.tolist()]
     assert others.tolist() == [not held.is_all and key not in known for key in asked.tolist()]
+
+
+def test_links_within_a_connected_group_are_not_followed_again(spark, monkeypatch):
+    draw = random.Random(11)
+    ids = draw.sample(range(10**6), 3_000)
+    links = [*zip(ids, ids[1:], strict=False), *(draw.sample(ids, 2) for _ in range(9_000)), (2_000_001, 2_000_000), (7_000_000, 7_000_000)]
+    left, write = [], components.written
+
+    def written(df, purpose):
+        out = write(df, purpose)
+        if purpose == "links":
+            left.append(out.count())
+        return out
+
+    monkeypatch.setattr(components, "written", written)
+    roots = components.connected(spark.createDataFrame([tuple(x) for x in links], "a long, b long").repartition(8))
+    assert {r.id: r.root for r in roots.collect()} == dict.fromkeys(ids, min(ids)) | {2_000_000: 2_000_000, 2_000_001: 2_000_000}
+    assert left[-1] == 0 and sum(left[1:]) < left[0] / 2
