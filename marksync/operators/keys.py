@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from marksync.operators.joins import sized_broadcast
 from marksync.session import shared_root
 
+#: Rows that a task holds at once, on average, while copies are dropped.
+ROWS_OF_A_TASK = 1 << 18
+
 
 def consecutive_ids(df: DataFrame, id_col: str, group_col: str, order_cols: Sequence[str],
                     start: int, fix_input: bool = True) -> DataFrame:
@@ -39,10 +42,12 @@ def consecutive_ids(df: DataFrame, id_col: str, group_col: str, order_cols: Sequ
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows with exact copies collapsed, NULL equal to NULL.
 
-    Rows are dealt out by all columns first.  A task then holds the distinct rows of one shuffle
-    partition, and not those of a whole split of the input, in which rarely any two are equal.
+    Rows are dealt out by all columns first, as the rows of a split of the input rarely have equals
+    there.  They are counted for that, and more rows are dealt out to more tasks, so that the rows
+    a task holds in memory don't grow with the table.
     """
-    return df.repartition(*df.columns).distinct()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_OF_A_TASK))
+    return df.repartition(tasks, *df.columns).distinct()
 
 
 def append_new_keys(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

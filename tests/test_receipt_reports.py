@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marksync import jobs
+from marksync.operators import keys
 from marksync.plans import planning, receipts, staging
 from marksync.schemas import RECEIPT_LINE
 from marksync.sources.tables import Tables
@@ -89,3 +90,11 @@ def test_arithmetic_check_deals_out_lines_before_a_task_gathers_them(spark):
 
 def test_forecast_deals_out_lines_before_a_task_gathers_them(spark):
     assert not _gathers_before_shuffle(planning.forecast_store_sales(_some_lines(spark)))
+
+
+def test_more_rows_are_dealt_out_to_more_tasks_when_copies_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_OF_A_TASK", 50)
+    rows = spark.range(4_000).select((F.col("id") % 2_000).alias("trx_id"), F.when(F.col("id") % 2 == 0, "S1").alias("store_code"))
+    held = keys.distinct_rows(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 2_000
+    assert len(held) > 60 and max(r["count"] for r in held) <= 60
